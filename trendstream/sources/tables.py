@@ -154,3 +154,13 @@ def read_stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
+
+
+def read_stream_folder(
+    spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read every Parquet file landed in ``folder`` as a stream with ``table``'s schema."""
+    reader = spark.readStream.format("parquet").schema(SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder)
