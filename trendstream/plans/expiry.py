@@ -60,6 +60,11 @@ def ttl_size_query(spark: SparkSession, folder: str) -> DataFrame:
     return expiry.live_counts(_changes(spark, folder), PERIOD_MS, BUCKETS)
 
 
+def ttl_set_aside_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes that are not applied, with ``reason``: a null key or an unknown op."""
+    return expiry.split_changes(_changes(spark, folder))[1]
+
+
 def ttl_current_state_query(spark: SparkSession, folder: str) -> DataFrame:
     """Live entries as of the last valid change: ``key, value, valid_from, expires_at``."""
     return expiry.current_state(_changes(spark, folder), PERIOD_MS, BUCKETS)
@@ -124,6 +129,11 @@ SELECT key, value, valid_from, expires_at FROM v
 WHERE valid_from <= (SELECT max(ts) FROM c) AND (SELECT max(ts) FROM c) < valid_to
 """
 
+TTL_SET_ASIDE_SQL = """
+SELECT DISTINCT change_id, key, op, value, ts, CASE WHEN key IS NULL THEN 'null key' ELSE 'unknown op' END AS reason
+FROM kv_changes WHERE key IS NULL OR op IS NULL OR op NOT IN ('put', 'remove')
+"""
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     def body(spark: SparkSession, args: argparse.Namespace) -> None:

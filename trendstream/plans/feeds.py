@@ -80,6 +80,16 @@ def status_ingest_query(spark: SparkSession, folder: str) -> DataFrame:
     return statuses(read_table(spark, folder, "feed_lines"))
 
 
+def feed_notices_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Control notices of the feed with their kind: ``line_id, received_at, kind``."""
+    return notices(read_table(spark, folder, "feed_lines"))
+
+
+def feed_quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that are neither typed statuses nor notices: ``line_id, received_at, value``."""
+    return quarantined(read_table(spark, folder, "feed_lines"))
+
+
 def status_words(lines: DataFrame) -> DataFrame:
     """Every token occurrence of every status text: ``line_id, word``."""
     s = status_text(lines)
@@ -135,6 +145,25 @@ SELECT CAST(value->>'$.id' AS BIGINT) AS status_id,
 FROM s QUALIFY row_number() OVER (PARTITION BY CAST(value->>'$.id' AS BIGINT) ORDER BY line_id) = 1
 """
 
+_TYPED = f"({_IS_STATUS} AND json_type(value, '$.id') IN ('BIGINT', 'UBIGINT'))"
+_KIND = """CASE WHEN json_extract(value, '$.delete') IS NOT NULL THEN 'delete'
+            WHEN json_extract(value, '$.limit') IS NOT NULL THEN 'limit'
+            WHEN json_extract(value, '$.scrub_geo') IS NOT NULL THEN 'scrub_geo'
+            WHEN json_extract(value, '$.warning') IS NOT NULL THEN 'warning' END"""
+_NOTICE = f"""(json_valid(value) AND json_type(value) = 'OBJECT'
+  AND coalesce(json_type(value, '$.text'), '') <> 'VARCHAR' AND {_KIND} IS NOT NULL)"""
+
+FEED_NOTICES_SQL = f"""
+WITH {_LINES}
+SELECT line_id, received_at, {_KIND} AS kind FROM d WHERE {_NOTICE}
+"""
+
+FEED_QUARANTINE_SQL = f"""
+WITH {_LINES}
+SELECT line_id, received_at, value FROM d
+WHERE NOT coalesce(CASE WHEN json_valid(value) THEN {_TYPED} OR {_NOTICE} END, false)
+"""
+
 _TOKENS = f"""t AS (
   SELECT line_id, value->>'$.created_at' AS created_at,
          unnest(list_filter(regexp_split_to_array(value->>'$.text', {_SEP}), lambda x: x <> '')) AS word

@@ -82,3 +82,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main(sys.argv[1:])
+
+WORD_EVENTS_QUARANTINE_SQL = """
+SELECT DISTINCT event_id, source, source_task, source_seq, event_ts, ingest_ts, word,
+       CASE WHEN word IS NULL AND event_ts IS NULL THEN 'null word and event_ts'
+            WHEN word IS NULL THEN 'null word' ELSE 'null event_ts' END AS reason
+FROM word_events WHERE word IS NULL OR event_ts IS NULL
+"""

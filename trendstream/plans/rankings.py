@@ -364,3 +364,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main(sys.argv[1:])
+
+RANKABLE_REJECTS_SQL = """
+SELECT update_id, window_end, obj, count, actual_window_seconds, seq,
+       CASE WHEN obj IS NULL THEN 'null key' ELSE 'negative count' END AS reason
+FROM count_updates WHERE obj IS NULL OR count < 0
+"""
