@@ -10,7 +10,8 @@ Run it as a job::
     python -m trendstream.plans.rolling_top_words NAME local --input DIR --output OUT
 
 It writes the rankings table to ``OUT/rankings`` and one printable line per
-window to ``OUT/lines``.
+window to the ``OUT/lines`` table (words are printed exactly as stored, so a
+line may hold a newline; a table keeps one row per window).
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from trendstream.functions.text import ranking_line
 from trendstream.operators.ranking import pack_ranking, top_n_per_group
 from trendstream.operators.windows import sliding_count
-from trendstream.plans.common import counted_words, run_job, write_lines, write_table
+from trendstream.plans.common import counted_words, run_job, write_table
 from trendstream.sources.tables import read_table
 
 WINDOW_SECONDS = 9
@@ -94,7 +95,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     def body(spark: SparkSession, args: argparse.Namespace) -> None:
         rankings = rolling_top_words(read_table(spark, args.input, "word_events"), time_col=args.time_column)
         write_table(rankings, f"{args.output}/rankings")
-        write_lines(ranking_lines(spark.read.parquet(f"{args.output}/rankings")), f"{args.output}/lines")
+        write_table(ranking_lines(spark.read.parquet(f"{args.output}/rankings")), f"{args.output}/lines")
 
     def extra(p: argparse.ArgumentParser) -> None:
         p.add_argument("--time-column", default="event_ts", choices=("event_ts", "ingest_ts"))
