@@ -42,6 +42,7 @@ def stream_word_events_ingest(
 
 def _feed_batches(output: str, with_status_records: bool):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         c = classify_lines(batch).persist()
         try:
             doc = F.col("doc")
@@ -64,6 +65,7 @@ def _feed_batches(output: str, with_status_records: bool):
                 write_batch(other.select("line_id", "received_at", "value"), f"{output}/quarantine", batch_id)
         finally:
             c.unpersist()
+            batch.unpersist()
 
     return handle
 
@@ -112,8 +114,10 @@ def stream_multi_source_suffix(
     out = merged.withColumn("word", append_suffix("word"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         write_batch(batch.select("event_id", "source", "word"), f"{output}/rows", batch_id)
         n = batch.count()
+        batch.unpersist()
         spark = batch.sparkSession
         spark.createDataFrame([(batch_id, n)], "batch_id long, rows long").write.mode("overwrite").parquet(
             f"{output}/consumed/batch_id={batch_id}"
