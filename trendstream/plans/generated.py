@@ -67,10 +67,11 @@ FROM (SELECT DISTINCT line_id AS id FROM feed_lines)
 """
 
 _WORD = (
-    "list_aggregate(list_transform(range(1, 21), lambda p: "
+    "list_aggregate(list_transform(range(0, 20), lambda p: "
     "substr('0123456789abcdefghijklmnopqrstuvwxyz', "
-    + _PICK.format(key="'w' || {wid} || '.' || p", m=36)
-    + " + 1, 1)), 'string_agg', '')"
+    "CAST(('0x' || substr(sha256('31:w' || CAST({wid} AS VARCHAR) || ':0') "
+    "|| sha256('31:w' || CAST({wid} AS VARCHAR) || ':1'), p * 4 + 1, 4)) AS INTEGER) % 36 + 1, 1)), "
+    "'string_agg', '')"
 )
 
 RANDOM_VOCABULARY_SQL = f"""

@@ -200,7 +200,7 @@ def ranking_snapshots(updates: DataFrame, ticks: DataFrame, n: int = TOP_N) -> D
     A row is seen at ticks at or after its ``window_end``.  Zero counts are
     kept; a tick with nothing seen gives ``[]``.
     """
-    numbered = number_ticks(ticks)
+    numbered = number_ticks(ticks, materialize=True)
     seen = first_tick_at_or_after(valid_updates(updates), "window_end", numbered)
     vers = versions(seen, "obj", F.col("seq"), ["count"])
     return rankings_at_ticks(vers, "obj", "count", numbered, n, ["obj", "count"])
@@ -217,7 +217,7 @@ def total_ranking_snapshots(partials: DataFrame, ticks: DataFrame, n: int = TOP_
     The last entry per key by (seq, position) among rankings emitted at or
     before the tick wins; keys whose winning count is 0 are left out.
     """
-    numbered = number_ticks(ticks)
+    numbered = number_ticks(ticks, materialize=True)
     seen = first_tick_at_or_after(ranking_entries(partials), "emitted_at", numbered)
     vers = versions(seen, "obj", F.struct("seq", "pos"), ["count"]).where(F.col("count") != 0)
     return rankings_at_ticks(vers, "obj", "count", numbered, n, ["obj", "count"])

@@ -48,15 +48,31 @@ def choose(seed: int | str, key: Column, values: Sequence[str]) -> Column:
 
 
 def vocabulary_word(word_id: Column, length: int = WORD_LENGTH, seed: int = DEFAULT_SEED) -> Column:
-    """The vocabulary word of ``word_id``: ``length`` characters of ``0-9a-z``."""
+    """The vocabulary word of ``word_id``: ``length`` characters of ``0-9a-z``.
+
+    Character ``p`` is the ``p``-th 16-bit chunk of the SHA-256 digests of
+    ``'<seed>:w<word_id>:<d>'`` (d = 0, 1, ...) modulo 36, so one word costs a
+    hash per 16 characters and every character is uniform to within 0.1 %.
+    """
     if length < 1:
         raise ValueError(f"word length must be at least 1, got {length}")
+    digests = [
+        F.sha2(F.concat(F.lit(f"{seed}:w"), word_id.cast("string"), F.lit(f":{d}")), 256)
+        for d in range(-(-length // 16))
+    ]
+    # One expression per character: the digests are common subexpressions,
+    # computed once per row (inside a lambda they would be recomputed per character).
+    hexes = F.concat(*digests)
     alphabet = F.lit(ALPHABET)
-    chars = F.transform(
-        F.sequence(F.lit(1), F.lit(length)),
-        lambda p: F.substr(alphabet, pick(seed, F.concat(F.lit("w"), word_id, F.lit("."), p), 36) + 1, F.lit(1)),
-    )
-    return F.array_join(chars, "")
+    chars = [
+        F.substr(
+            alphabet,
+            F.pmod(F.conv(F.substring(hexes, p * 4 + 1, 4), 16, 10).cast("int"), F.lit(36)) + 1,
+            F.lit(1),
+        )
+        for p in range(length)
+    ]
+    return F.concat(*chars)
 
 
 def fixed_words(ids: DataFrame, id_col: str, seed: int = DEFAULT_SEED, words: Sequence[str] = FIXED_WORDS) -> DataFrame:
@@ -80,7 +96,13 @@ def random_words(
     ids: DataFrame, id_col: str, n: Column, length: int = WORD_LENGTH, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A uniform vocabulary draw per distinct id: ``id, word_id, word`` (no join with the vocabulary)."""
-    drawn = ids.select(F.col(id_col).alias("id")).distinct().withColumn("word_id", pick(seed, F.col("id"), n))
+    # Ids are de-duplicated on an explicit hash partitioning, which adaptive
+    # execution keeps at full width, so the per-row hashing that follows runs
+    # on every task instead of the few partitions a small id shuffle would
+    # otherwise be coalesced into.
+    width = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    unique = ids.select(F.col(id_col).alias("id")).repartition(width, "id").distinct()
+    drawn = unique.withColumn("word_id", pick(seed, F.col("id"), n))
     return drawn.select("id", "word_id", vocabulary_word(F.col("word_id"), length, seed).alias("word"))
 
 
