@@ -304,3 +304,14 @@ def test_schemas_are_declared():
     from trendstream.sources.tables import SCHEMAS
 
     assert all(isinstance(s, T.StructType) for s in SCHEMAS.values())
+
+
+def test_sinks_print_tee_and_count(spark, tmp_path):
+    from trendstream.sources.sinks import counting_sink, print_sink, tee
+
+    df = spark.createDataFrame([("a", 1), (None, 2), ("c\nd", 3)], "word string, n long")
+    print_sink(df, str(tmp_path / "printed"))
+    assert spark.read.text(str(tmp_path / "printed")).count() == 4
+    forwarded = tee(df, str(tmp_path / "tee"), str(tmp_path / "forward"))
+    assert sorted(r["n"] for r in forwarded.collect()) == [1, 2, 3]
+    assert counting_sink(df) == 3

@@ -54,11 +54,6 @@ def top_n(df: DataFrame, key: str, count: str = "count", n: int = 10) -> DataFra
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def valid_rankable(df: DataFrame, key: str = "obj", count: str = "count") -> Column:
-    """A ranked row needs a key and a non-negative count; '' and 0 are fine."""
-    return F.col(key).isNotNull() & (F.col(count) >= 0)
-
-
 def rejection_reason(key: str = "obj", count: str = "count") -> Column:
     """Why a row cannot be ranked: 'null key' (checked first) or 'negative count'."""
     return (

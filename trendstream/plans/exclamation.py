@@ -21,12 +21,13 @@ import sys
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.functions.text import append_suffix, tag_line
 from trendstream.plans.common import run_job, write_lines, write_table
 from trendstream.plans.meters import throughput_milestones
+from trendstream.sources.sinks import counting_sink
 from trendstream.sources.tables import read_table
 
 SUFFIX = "!!!"
@@ -94,10 +95,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             write_table(suffix_chain(words), f"{args.output}/words")
             write_lines(stage_log(words), f"{args.output}/log")
             return
-        consumed = Observation("sink")
-        out = multi_source_suffix(events).observe(consumed, F.count(F.lit(1)).alias("rows"))
-        write_table(out, f"{args.output}/words")
-        print(f"sink consumed {consumed.get['rows']} rows")
+        write_table(multi_source_suffix(events), f"{args.output}/words")
+        consumed = counting_sink(spark.read.parquet(f"{args.output}/words"))
+        print(f"sink consumed {consumed} rows")
         consumed_rows = events.where(F.col("source").isin(*SOURCES)).withColumn("sink", F.lit("sink"))
         milestones = throughput_milestones(consumed_rows, "sink", "ingest_ts", "event_id")
         write_table(milestones, f"{args.output}/milestones")

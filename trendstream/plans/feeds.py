@@ -36,6 +36,7 @@ from trendstream.sources.feed import (
     status_texts_with_time,
 )
 from trendstream.plans.common import run_job, write_table
+from trendstream.sources.sinks import tee
 from trendstream.sources.tables import read_table
 
 
@@ -196,10 +197,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         )
         classified.write.format("noop").mode("overwrite").save()
         print(f"broken lines skipped: {broken.get['broken_lines']}")
-        relayed = status_text(lines)
-        write_table(relayed, f"{args.output}/statuses")
-        forwarded = spark.read.parquet(f"{args.output}/statuses")
-        forwarded.select("text").write.mode("overwrite").text(f"{args.output}/printed")
+        relayed = status_text(lines).select("text", "line_id", "received_at")
+        tee(relayed, f"{args.output}/printed", f"{args.output}/statuses")
 
     run_job(argv, "Relay the text of every status in the feed", body)
 
