@@ -69,3 +69,19 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write a one-column string DataFrame as text files, one line per row."""
     lines.write.mode("overwrite").text(path)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work, when the input is too narrow.
+
+    A large input already arrives in many splits and is returned unchanged; a
+    table stored as one or two row groups would otherwise be tokenized or
+    hashed by one task.  The check reads only the planned partition count.
+    """
+    spark = df.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # Spark Connect sessions expose neither
+        return df
+    return df.repartition(cores) if have < cores else df

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from trendstream.functions.text import tokens
 from trendstream.operators.counting import running_count
 from trendstream.operators.ranking import top_n_per_group
+from trendstream.plans.common import spread_for_cpu
 from trendstream.sources.tables import read_table
 
 
 def document_words(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per token occurrence: ``word`` plus ``extra`` columns of its document."""
-    return docs.select(*extra, F.explode(tokens(F.col("text"))).alias("word"))
+    texts = spread_for_cpu(docs.select(*extra, "text"))
+    return texts.select(*extra, F.explode(tokens(F.col("text"))).alias("word"))
 
 
 def document_word_count_query(spark: SparkSession, folder: str) -> DataFrame:
