@@ -59,16 +59,16 @@ def run_job(
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet."""
-    w = df.write.mode("overwrite")
+    """Write ``df`` as a new Parquet table at ``path``; an existing table is an error, never replaced."""
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write a one-column string DataFrame as text files, one line per row."""
-    lines.write.mode("overwrite").text(path)
+    """Write a one-column string DataFrame as new text files, one line per row."""
+    lines.write.text(path)
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Valid rows (non-null word and event time) are written once per event_id to a
 table partitioned by event hour; invalid rows go to a quarantine table with a
-reason.  The write replaces whole hour partitions (dynamic overwrite), so a
-rerun or a resumed run after a stop rewrites the same rows: no loss, no
-duplicates.
+reason.  Each run appends only the event_ids the tables do not hold yet, so a
+rerun or a resumed run after a stop adds nothing twice and loses nothing.
 
 Run it as a job::
 
@@ -17,6 +16,7 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,19 +51,29 @@ def word_events_quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
     return split_word_events(read_table(spark, folder, "word_events"))[1]
 
 
+def _append_new(spark: SparkSession, rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Append the rows whose event_id the table at ``path`` does not hold yet (all rows if it is new)."""
+    try:
+        landed_ids = spark.read.parquet(path).select("event_id")
+    except AnalysisException:
+        landed_ids = None
+    fresh = rows if landed_ids is None else rows.join(landed_ids, "event_id", "left_anti")
+    w = fresh.write.mode("append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+
+
 def land(spark: SparkSession, events: DataFrame, output: str) -> None:
-    """Write landed rows by event hour and quarantined rows, replacing only touched partitions."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    """Append landed rows by event hour and quarantined rows, each event_id at most once.
+
+    A rerun, or a run resumed after a stop, appends only the event_ids not yet
+    landed, so it neither loses nor duplicates rows and removes nothing.
+    """
     landed, quarantined = split_word_events(events)
     hour = F.date_format(F.col("event_ts"), "yyyy-MM-dd-HH")
-    (
-        landed.withColumn("event_hour", hour)
-        .repartition("event_hour")
-        .write.mode("overwrite")
-        .partitionBy("event_hour")
-        .parquet(f"{output}/word_events")
-    )
-    quarantined.write.mode("overwrite").parquet(f"{output}/quarantine")
+    _append_new(spark, landed.withColumn("event_hour", hour), f"{output}/word_events", ("event_hour",))
+    _append_new(spark, quarantined, f"{output}/quarantine")
 
 
 # Reference SQL (DuckDB) over the word_events view.

@@ -24,7 +24,7 @@ def printable(df: DataFrame) -> DataFrame:
 
 def print_sink(df: DataFrame, path: str) -> None:
     """Write the first column of every row as text files under ``path``."""
-    printable(df).write.mode("overwrite").text(path)
+    printable(df).write.text(path)
 
 
 def tee(df: DataFrame, path: str, forward_path: str) -> DataFrame:
@@ -33,7 +33,7 @@ def tee(df: DataFrame, path: str, forward_path: str) -> DataFrame:
     The forwarded rows are materialized as a table first, so the printed side
     output and the returned rows come from one computation.
     """
-    df.write.mode("overwrite").parquet(forward_path)
+    df.write.parquet(forward_path)
     forwarded = df.sparkSession.read.parquet(forward_path)
     print_sink(forwarded, path)
     return forwarded

@@ -2,8 +2,8 @@
 
 Replays are dropped within a watermark on arrival time.  Each job keeps a
 checkpoint, so a stopped job resumes without loss or duplicates: the file
-sink commits through its own log, and ``foreachBatch`` writers overwrite the
-folder of their batch id.
+sink commits through its own log, and ``foreachBatch`` writers through the
+batch commit log of :mod:`trendstream.streaming.runner`.
 """
 
 from __future__ import annotations
@@ -49,11 +49,10 @@ def _feed_batches(output: str, with_status_records: bool):
             statuses = c.where(F.col("kind") == STATUS)
             texts = statuses.select("line_id", "received_at", F.try_variant_get(doc, "$.text", "string").alias("text"))
             write_batch(texts, f"{output}/statuses", batch_id)
-            texts.select("text").write.mode("overwrite").text(f"{output}/printed/batch_id={batch_id}")
+            write_batch(texts.select("text"), f"{output}/printed", batch_id, fmt="text")
             broken = c.where(F.col("kind") == BROKEN).count()
-            batch.sparkSession.createDataFrame(
-                [(batch_id, broken)], "batch_id long, broken_lines long"
-            ).write.mode("overwrite").parquet(f"{output}/metrics/batch_id={batch_id}")
+            counted = batch.sparkSession.createDataFrame([(broken,)], "broken_lines long")
+            write_batch(counted, f"{output}/metrics", batch_id)
             if with_status_records:
                 write_batch(status_records(batch), f"{output}/records", batch_id)
                 notices = c.where(F.col("kind") == NOTICE).select(
@@ -119,10 +118,9 @@ def stream_multi_source_suffix(
         n = batch.count()
         batch.unpersist()
         spark = batch.sparkSession
-        spark.createDataFrame([(batch_id, n)], "batch_id long, rows long").write.mode("overwrite").parquet(
-            f"{output}/consumed/batch_id={batch_id}"
-        )
-        before = spark.read.parquet(f"{output}/consumed").where(F.col("batch_id") < batch_id).agg(F.sum("rows")).first()[0] or 0
+        write_batch(spark.createDataFrame([(n,)], "rows long"), f"{output}/consumed", batch_id)
+        consumed = read_batches(spark, f"{output}/consumed")
+        before = consumed.where(F.col("batch_id") < batch_id).agg(F.sum("rows")).first()[0] or 0
         for mark in range(((before // every) + 1) * every, before + n + 1, every):
             print(f"sink consumed {mark} rows")
 
@@ -131,4 +129,4 @@ def stream_multi_source_suffix(
 
 def consumed_total(spark: SparkSession, output: str) -> int:
     """Rows the counting sink has consumed over all batches."""
-    return spark.read.parquet(f"{output}/consumed").agg(F.sum("rows")).first()[0] or 0
+    return read_batches(spark, f"{output}/consumed").agg(F.sum("rows")).first()[0] or 0

@@ -4,15 +4,21 @@ Every job takes a streaming DataFrame, an output folder and a checkpoint
 folder.  The checkpoint holds the offsets and operator state, so a stopped
 job restarted with the same folders resumes where it stopped.  Sinks are
 either Spark's file sink (exactly-once through its own log) or
-``foreachBatch`` writers that overwrite a folder named by the batch id, so a
-batch replayed after a failure replaces its own earlier output.
+``foreachBatch`` writers that are exactly-once by their own commit log: each
+attempt at a batch writes a new folder ``batch_id=N/attempt=<id>``, then
+appends ``(batch_id, attempt)`` to ``commits``.  A batch replayed after a
+failure is skipped when it already committed; an attempt that failed before
+committing stays where it is and readers ignore it.  Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 Trigger = dict[str, object]
@@ -25,13 +31,29 @@ def with_trigger(writer: DataStreamWriter, trigger: Trigger | None) -> DataStrea
     return writer.trigger(**(trigger or AVAILABLE_NOW))
 
 
-def batch_folder(output: str, batch_id: int) -> str:
-    """The folder one micro-batch writes; rewriting it on replay keeps the output exactly-once."""
-    return f"{output}/batch_id={batch_id}"
+def _commits(output: str) -> str:
+    return f"{output}/commits"
 
 
-def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+def batch_committed(spark: SparkSession, output: str, batch_id: int) -> bool:
+    """Whether some attempt at ``batch_id`` already committed its rows to ``output``."""
+    try:
+        log = spark.read.parquet(_commits(output))
+    except AnalysisException:
+        return False
+    return log.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
+
+
+def write_batch(df: DataFrame, output: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one micro-batch's rows exactly once (see the module docstring)."""
+    spark = df.sparkSession
+    if batch_committed(spark, output, batch_id):
+        return
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.format(fmt).save(f"{output}/batch_id={batch_id}/attempt={attempt}")
+    spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").write.mode("append").parquet(
+        _commits(output)
+    )
 
 
 def start_append(
@@ -75,5 +97,18 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def read_batches(spark: SparkSession, output: str) -> DataFrame:
-    """All rows written by a ``foreachBatch`` job, with their ``batch_id``."""
-    return spark.read.option("basePath", output).parquet(f"{output}/batch_id=*")
+    """All committed rows written by a ``foreachBatch`` job, with their ``batch_id``."""
+    data = spark.read.option("basePath", output).parquet(f"{output}/batch_id=*/attempt=*")
+    committed = spark.read.parquet(_commits(output)).select(
+        F.col("batch_id").cast("long").alias("_b"), F.col("attempt").alias("_a")
+    )
+    cond = (data["batch_id"].cast("long") == committed["_b"]) & (data["attempt"] == committed["_a"])
+    return data.join(committed, cond, "left_semi").withColumn("batch_id", F.col("batch_id").cast("long")).drop(
+        "attempt"
+    )
+
+
+def read_last_batch(spark: SparkSession, output: str) -> DataFrame:
+    """The rows of the last committed batch, for jobs that replace their whole output per batch."""
+    rows = read_batches(spark, output)
+    return rows.where(F.col("batch_id") == rows.select(F.max("batch_id")).scalar())
