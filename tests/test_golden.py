@@ -246,7 +246,7 @@ def test_uneven_ticks(spark):
 def test_count_snapshots_totals(spark):
     rows = [(f"u{i % 7}", at(i), i, "g") for i in range(450)]
     df = spark.createDataFrame(rows, "user string, ts timestamp, id long, grp string")
-    snaps = count_snapshots(df, "grp", "user", "ts", ["id"], every=200, bucket_seconds=60)
+    snaps = count_snapshots(df, "grp", "user", "ts", ["id"], every=200)
     totals = {r["snapshot"]: r["n"] for r in snaps.groupBy("snapshot").agg(F.sum("count").alias("n")).collect()}
     assert totals == {1: 199, 2: 399}
 
@@ -315,3 +315,17 @@ def test_sinks_print_tee_and_count(spark, tmp_path):
     forwarded = tee(df, str(tmp_path / "tee"), str(tmp_path / "forward"))
     assert sorted(r["n"] for r in forwarded.collect()) == [1, 2, 3]
     assert counting_sink(df) == 3
+
+
+def test_number_rows_with_a_hot_group(spark):
+    from trendstream.operators.sequencing import number_rows
+
+    # made-up rows: group "hot" holds most of them, None is a group of its own
+    rows = [("hot" if i % 4 else (None if i % 8 == 0 else "cold"), (i * 7919) % 5000, i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, t long, id long")
+    got = number_rows(df, ["g"], [F.col("t"), F.col("id")], "rn", partitions=7).collect()
+    want = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((t, i) for gg, t, i in rows if gg == g)
+        want.update({i: n + 1 for n, (_, i) in enumerate(ordered)})
+    assert {r["id"]: r["rn"] for r in got} == want

@@ -2,19 +2,19 @@
 
 A window ``partitionBy(key).orderBy(time)`` sends every row of a key to one
 task.  When one key may hold a third of all rows, that task holds a third of
-the data.  The operators here partition by ``(key, time bucket)`` instead and
-stitch the buckets together through small per-bucket summaries:
+the data.  The operators here split each key's rows over many tasks and
+stitch the pieces together through small per-piece summaries:
 
-* :func:`number_rows` - row numbers: number within the bucket, then add the
-  row count of the key's earlier buckets (a running sum over one row per
-  bucket).
+* :func:`number_rows` - row numbers: range-partition and sort, number rows
+  within each task, then add the key's row counts of earlier tasks (a
+  running sum over one row per task and key).
 * :func:`nth_previous` - the value ``k`` rows back: look back within the
   bucket, and for the first ``k`` rows of a bucket take the tail of the
   previous non-empty buckets (each non-empty bucket holds a row, so the last
   ``k`` buckets hold enough).
 
-The summaries have one row per (key, bucket), so their windows are as long as
-the key's time span divided by the bucket width, never as long as its rows.
+The summaries have one row per (key, task) or (key, bucket), so their windows
+are never as long as a key's rows.
 """
 
 from __future__ import annotations
@@ -40,29 +40,37 @@ def number_rows(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[Column],
-    bucket: Column,
     name: str = "row_number",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... within each partition in ``order_by`` order.
 
-    ``bucket`` must not decrease along ``order_by`` (for example the hour of the
-    leading time column; a null time gives a null bucket, which sorts first like
-    the null time itself).  Partition keys match null-safely.
+    Rows are range-partitioned on ``(partition_by, order_by)``, so a group
+    holding a third of the rows spreads over a third of the tasks, and sorted
+    within each task.  A row's number is its position among its group's rows
+    in the task plus the rows of that group in earlier tasks, taken from a
+    table with one row per (task, group).  ``order_by`` should make rows
+    unique (rows that tie are numbered in an arbitrary order).  Partition keys
+    match null-safely; nulls sort first.
     """
-    b = df.withColumn("_bucket", bucket)
-    local_w = Window.partitionBy(*partition_by, "_bucket").orderBy(*order_by)
-    b = b.withColumn("_local", F.row_number().over(local_w))
-    sizes = b.groupBy(*partition_by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*partition_by).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
+    width = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in partition_by]
+    ranged = (
+        df.repartitionByRange(width, *keys, *order_by)
+        .sortWithinPartitions(*keys, *order_by)
+        .withColumn("_task", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
     )
-    offsets = sizes.select(
-        *partition_by, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    per_task = ranged.groupBy("_task", *partition_by).agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    joined = _null_safe_join(b, offsets, [*partition_by, "_bucket"])
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_bucket", "_local", "_offset"
+    earlier = Window.partitionBy(*partition_by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select(
+        "_task", *partition_by, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
+    joined = _null_safe_join(ranged, offsets, ["_task", *partition_by])
+    number = F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(1)
+    return joined.withColumn(name, number.cast("long")).drop("_task", "_pos", "_first", "_offset")
 
 
 def nth_previous(
