@@ -96,3 +96,13 @@ def test_state_merge_job(spark):
     expiry.main(["state", "local", "--input", sf_dir("sf0.001"), "--output", out])
     state = spark.read.parquet(f"{out}/state")
     assert state.select("key").distinct().count() == state.count()
+
+
+@pytest.mark.parametrize("job", ["word_count", "top_n", "feed_relay", "ttl_expirations", "multi_source_suffix"])
+def test_stream_command_line_runs_once_and_resumes(spark, job):
+    from trendstream.streaming import run
+
+    out, ck = _out(), _out()
+    args = [job, "stream", "local", "--input", sf_dir("sf0.001"), "--output", f"{out}/o", "--checkpoint", f"{ck}/c", "--once"]
+    run.main(args)
+    run.main(args)
