@@ -17,7 +17,6 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendstream.operators import expiry
 from trendstream.plans.common import run_job, write_table
