@@ -35,10 +35,13 @@ def _commits(output: str) -> str:
     return f"{output}/commits"
 
 
+COMMITS = "batch_id long, attempt string"
+
+
 def batch_committed(spark: SparkSession, output: str, batch_id: int) -> bool:
     """Whether some attempt at ``batch_id`` already committed its rows to ``output``."""
     try:
-        log = spark.read.parquet(_commits(output))
+        log = spark.read.schema(COMMITS).parquet(_commits(output))
     except AnalysisException:
         return False
     return log.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
@@ -51,7 +54,7 @@ def write_batch(df: DataFrame, output: str, batch_id: int, fmt: str = "parquet")
         return
     attempt = f"a{uuid.uuid4().hex}"
     df.write.format(fmt).save(f"{output}/batch_id={batch_id}/attempt={attempt}")
-    spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").write.mode("append").parquet(
+    spark.createDataFrame([(batch_id, attempt)], COMMITS).write.mode("append").parquet(
         _commits(output)
     )
 
@@ -99,7 +102,7 @@ def run_to_end(query: StreamingQuery) -> None:
 def read_batches(spark: SparkSession, output: str) -> DataFrame:
     """All committed rows written by a ``foreachBatch`` job, with their ``batch_id``."""
     data = spark.read.option("basePath", output).parquet(f"{output}/batch_id=*/attempt=*")
-    committed = spark.read.parquet(_commits(output)).select(
+    committed = spark.read.schema(COMMITS).parquet(_commits(output)).select(
         F.col("batch_id").cast("long").alias("_b"), F.col("attempt").alias("_a")
     )
     cond = (data["batch_id"].cast("long") == committed["_b"]) & (data["attempt"] == committed["_a"])
