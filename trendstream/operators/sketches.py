@@ -39,31 +39,52 @@ def _shrink(counts: pd.Series, k: int) -> pd.Series:
     return counts[counts > 0]
 
 
+def _shrink_groups(counts: pd.Series, k: int) -> pd.Series:
+    """``_shrink`` applied to every first-level group of a (group, key) Series at once."""
+    sizes = counts.groupby(level=0).transform("size")
+    if not (sizes > k).any():
+        return counts
+    ranks = counts.groupby(level=0).rank(method="first", ascending=False)
+    cut_rows = counts[(ranks == k + 1) & (sizes > k)]
+    cut = cut_rows.groupby(level=0).max()
+    cuts = pd.Series(cut.reindex(counts.index.get_level_values(0)).fillna(0).to_numpy(), index=counts.index)
+    shrunk = counts - cuts
+    return shrunk[shrunk > 0]
+
+
 def _summaries(key: str, k: int, group: str | None):
+    def emit(s: pd.Series) -> pd.DataFrame:
+        if group is None:
+            return pd.DataFrame({key: s.index.astype(object), "count": s.to_numpy().astype("int64")})
+        return pd.DataFrame(
+            {
+                group: s.index.get_level_values(0),
+                key: s.index.get_level_values(1).astype(object),
+                "count": s.to_numpy().astype("int64"),
+            }
+        )
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current: pd.Series | None = None
-        current_group = None
-
-        def emit(g, s):
-            out = pd.DataFrame({key: s.index.astype(object), "count": s.values.astype("int64")})
-            if group is not None:
-                out.insert(0, group, g)
-            return out
-
         for pdf in batches:
             if pdf.empty:
                 continue
-            parts = [(None, pdf)] if group is None else list(pdf.groupby(group, sort=True))
-            for g, part in parts:
-                if group is not None and current is not None and g != current_group:
-                    yield emit(current_group, current)
-                    current = None
-                counted = part[key].value_counts()
+            if group is None:
+                counted = pdf[key].value_counts()
                 current = counted if current is None else current.add(counted, fill_value=0)
                 current = _shrink(current, k)
-                current_group = g
+                continue
+            counted = pdf.groupby([group, key], sort=False, dropna=False).size()
+            merged = counted if current is None else current.add(counted, fill_value=0)
+            merged = _shrink_groups(merged, k)
+            # Rows arrive sorted by group, so every group but the last is complete.
+            last = pdf[group].iloc[-1]
+            done = merged.index.get_level_values(0) != last
+            if done.any():
+                yield emit(merged[done])
+            current = merged[~done]
         if current is not None and len(current):
-            yield emit(current_group, current)
+            yield emit(current)
 
     return run
 
