@@ -53,10 +53,11 @@ def number_rows(
     unique (rows that tie are numbered in an arbitrary order).  Partition keys
     match null-safely; nulls sort first.
     """
-    width = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in partition_by]
+    # Without an explicit width adaptive execution may coalesce small ranges.
+    spread = df.repartitionByRange(partitions, *keys, *order_by) if partitions else df.repartitionByRange(*keys, *order_by)
     ranged = (
-        df.repartitionByRange(width, *keys, *order_by)
+        spread
         .sortWithinPartitions(*keys, *order_by)
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,30 @@ def with_trigger(writer: DataStreamWriter, trigger: Trigger | None) -> DataStrea
     return writer.trigger(**(trigger or AVAILABLE_NOW))
 
 
+@contextmanager
+def state_width(spark: SparkSession):
+    """Start streams with at most one state partition per core of the cluster.
+
+    A stream fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` at its first run and keeps it in the
+    checkpoint.  A value far above the core count (Spark's default is 200)
+    only adds per-batch work for every partition, so streams started inside
+    this block use ``min(setting, cores)``.  Each stream copies the session
+    settings when it starts, so the session's own value is restored at once.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect sessions have no SparkContext
+        cores = int(before)
+    spark.conf.set(key, str(max(1, min(int(before), cores))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _commits(output: str) -> str:
     return f"{output}/commits"
 
