@@ -60,8 +60,10 @@ def common_shingles(docs: DataFrame, percent: int) -> np.ndarray:
                 sets = [shingle_set(t) for t in texts_of(batch.column("text"))]
                 codes = np.sort(np.concatenate([s[: 2 * first_places(len(s), percent)] for s in sets]) >> np.uint64(32)).astype(np.uint32)
                 bucket = codes % np.uint32(buckets)
-                parts = [codes[bucket == b].tobytes() for b in range(buckets)]
-                yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int64()), pa.array(parts, pa.binary())], ["bucket", "codes"])
+                order = np.argsort(bucket, kind="stable")
+                found, starts = np.unique(bucket[order], return_index=True)
+                parts = [part.tobytes() for part in np.split(codes[order], starts[1:])] if len(found) else []
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(parts, pa.binary())], ["bucket", "codes"])
 
     def frequent(group: pa.Table) -> pa.Table:
         codes, counts = np.unique(np.concatenate([np.frombuffer(c, np.uint32) for c in group.column("codes").to_pylist()]), return_counts=True)
