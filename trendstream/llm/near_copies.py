@@ -16,22 +16,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from trendstream.llm.components import component_labels
 from trendstream.llm.scratch import stored
 from trendstream.llm.tables import read_corpus
-from trendstream.llm.words import shingle_codes, slices, texts_of, word_codes
+from trendstream.llm.words import shingle_codes, slices, split_by, texts_of, word_codes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 # Shingles in more documents than this come last in the order.  At most COMMON_LIST are listed.
 COMMON = 64
 COMMON_LIST = 1 << 20
-SHINGLES_PER_BUCKET = 4_000_000
-REGION = "array<struct<shingle:long,place:int,common:boolean>>"
+DOCS_PER_SLICE = 2000
+DOCS_PER_BUCKET = 10_000
+REGIONS = "shingle long, doc_id long, size long, place long, pivot_place long, pivot_size long, pivot_id long"
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -44,16 +45,13 @@ def first_places(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1 if size else 0
 
 
-def common_shingles(docs: DataFrame, percent: int) -> np.ndarray:
+def common_shingles(docs: DataFrame, percent: int, buckets: int) -> np.ndarray:
     """Upper halves of the codes of shingles found in many documents, sorted.
 
     Only shingles that may come early in the order count.  Codes travel as
     packed arrays.  The list has a fixed bound, because the limit rises with
     the number of shingles; the order, and so the result, is right for any list.
     """
-    rows = docs.count()
-    buckets = max(1, rows // 20_000)
-
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, 4000):
@@ -74,31 +72,95 @@ def common_shingles(docs: DataFrame, percent: int) -> np.ndarray:
     return np.sort(np.array([row.code for row in found.collect()], np.uint32))
 
 
-def signatures(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """Each document's set size, a digest of its set, and the regions it enters."""
+class ShingleOrder:
+    """The order of shingles that all documents follow: by code, those in many documents last."""
+
+    def __init__(self, common: np.ndarray, percent: int) -> None:
+        self.common, self.percent = common, percent
+
+    def first(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shingles of a set, one of which any similar set shares, and which of them are common."""
+        upper = (shingles >> np.uint64(32)).astype(np.uint32)
+        at = np.minimum(np.searchsorted(self.common, upper), max(0, len(self.common) - 1))
+        last = self.common[at] == upper if len(self.common) else np.zeros(len(upper), bool)
+        order = np.argsort(last, kind="stable")[: first_places(len(shingles), self.percent)]
+        return shingles[order], last[order]
+
+
+def signatures(docs: DataFrame, shingles_in: ShingleOrder) -> DataFrame:
+    """Each document's set size, a digest of its set, and the common shingles among its first."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.struct([("shingle", pa.int64()), ("place", pa.int32()), ("common", pa.bool_())])
+        kind = pa.list_(pa.struct([("shingle", pa.int64()), ("place", pa.int64())]))
+        for batch in batches:
+            sizes, digests, regions = [], [], []
+            for text in texts_of(batch.column("text")):
+                shingles = shingle_set(text)
+                first, common = shingles_in.first(shingles)
+                at = np.flatnonzero(common)
+                sizes.append(len(shingles))
+                digests.append(xxh3_128_digest(shingles.tobytes()))
+                regions.append([{"shingle": c, "place": p} for c, p in zip(first[at].view(np.int64).tolist(), at.tolist())])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(regions, kind)], ["doc_id", "size", "digest", "regions"])
+
+    return docs.select("doc_id", "text").mapInArrow(signed, "doc_id long, size long, digest binary, regions array<struct<shingle:long,place:long>>")
+
+
+def rare_regions(docs: DataFrame, shingles_in: ShingleOrder, buckets: int) -> DataFrame:
+    """Documents that share one of their first, rare shingles, with the region's pivot.
+
+    Such a region has a bounded size.  Most shingles have one document only, so
+    they travel as packed arrays and end in the task that finds them alone.
+    """
+    names = ["bucket", "ids", "sizes", "owner", "places", "codes"]
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, 1000):
-                sizes, digests, offsets, codes, places, flags = [], [], [0], [], [], []
-                for text in texts_of(batch.column("text")):
-                    codes_here = shingle_set(text)
-                    upper = (codes_here >> np.uint64(32)).astype(np.uint32)
-                    at = np.minimum(np.searchsorted(common, upper), max(0, len(common) - 1))
-                    last = common[at] == upper if len(common) else np.zeros(len(upper), bool)
-                    order = np.argsort(last, kind="stable")[: first_places(len(codes_here), percent)]
-                    sizes.append(len(codes_here))
-                    digests.append(xxh3_128_digest(codes_here.tobytes()))
-                    offsets.append(offsets[-1] + len(order))
-                    codes.append(codes_here[order])
-                    places.append(np.arange(len(order), dtype=np.int32))
-                    flags.append(last[order])
-                fields = [pa.array(np.concatenate(codes).view(np.int64)), pa.array(np.concatenate(places)), pa.array(np.concatenate(flags))]
-                regions = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, fields=list(kind)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), regions], ["doc_id", "size", "digest", "regions"])
-
-    return docs.select("doc_id", "text").mapInArrow(signed, f"doc_id long, size long, digest binary, regions {REGION}")
+            for batch in slices(whole, DOCS_PER_SLICE):
+                ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+                sizes, codes, places, owner = [], [], [], []
+                for i, text in enumerate(texts_of(batch.column("text"))):
+                    shingles = shingle_set(text)
+                    first, common = shingles_in.first(shingles)
+                    sizes.append(len(shingles))
+                    places.append(np.flatnonzero(~common).astype(np.uint32))
+                    codes.append(first[places[-1]])
+                    owner.append(np.full(len(places[-1]), i, np.uint16))
+                size, code, place, own = np.array(sizes, np.int64), np.concatenate(codes), np.concatenate(places), np.concatenate(owner)
+                rows = []
+                for b, at in split_by(code.astype(np.uint32) % np.uint32(buckets)):
+                    used, mine = np.unique(own[at], return_inverse=True)
+                    rows.append((b, ids[used].tobytes(), size[used].tobytes(), mine.astype(np.uint16).tobytes(), place[at].tobytes(), code[at].tobytes()))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+
+    def met(group: pa.Table) -> pa.Table:
+        parts = []
+        for ids, sizes, owner, places, codes in zip(*(group.column(c).to_pylist() for c in names[1:])):
+            own = np.frombuffer(owner, np.uint16)
+            parts.append((np.frombuffer(codes, np.uint64), np.frombuffer(places, np.uint32).astype(np.int64), np.frombuffer(sizes, np.int64)[own], np.frombuffer(ids, np.int64)[own]))
+        code, *rest = map(np.concatenate, zip(*parts))
+        _, found, count = np.unique(code, return_inverse=True, return_counts=True)
+        several = count[found] > 1
+        code, place, size, doc = (x[several] for x in (code, *rest))
+        order = np.lexsort((doc, size, place, code))
+        code, place, size, doc = (x[order] for x in (code, place, size, doc))
+        starts = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])[: len(code)])
+        pivot = np.repeat(starts, np.diff([*starts, len(code)]))
+        columns = [code.view(np.int64), doc, size, place, place[pivot], size[pivot], doc[pivot]]
+        return pa.table([pa.array(c) for c in columns], ["shingle", "doc_id", "size", "place", "pivot_place", "pivot_size", "pivot_id"])
+
+    packed = docs.mapInArrow(dealt, "bucket long, ids binary, sizes binary, owner binary, places binary, codes binary")
+    return packed.groupBy("bucket").applyInArrow(met, REGIONS)
+
+
+def common_regions(signed: DataFrame) -> DataFrame:
+    """The same for common shingles, whose regions may hold any share of the documents."""
+    rows = signed.select("doc_id", "size", F.explode("regions").alias("r")).select("r.shingle", "doc_id", "size", "r.place")
+    pivots = rows.groupBy("shingle").agg(F.min(F.struct("place", "size", "doc_id")).alias("pivot"))
+    return rows.join(pivots, "shingle").select(
+        "shingle", "doc_id", "size", "place", F.col("pivot.place").alias("pivot_place"), F.col("pivot.size").alias("pivot_size"), F.col("pivot.doc_id").alias("pivot_id")
+    )
 
 
 def enough(shared: Column, size: Column, other: Column, percent: int) -> Column:
@@ -108,8 +170,8 @@ def enough(shared: Column, size: Column, other: Column, percent: int) -> Column:
 
 def may_link(prefix: str, other: str, percent: int) -> Column:
     """Whether two documents of a region can be similar if its shingle is the first that they share."""
-    left, right = (F.col(f"{x}.size") - F.col(f"{x}.place") for x in (prefix, other))
-    return enough(F.least(left, right), F.col(f"{prefix}.size"), F.col(f"{other}.size"), percent)
+    left, right = (F.col(f"{x}size") - F.col(f"{x}place") for x in (prefix, other))
+    return enough(F.least(left, right), F.col(f"{prefix}size"), F.col(f"{other}size"), percent)
 
 
 def shared_counts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -127,20 +189,6 @@ def shared_counts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select(*pairs.columns, F.size(F.array_intersect("left", "right")).alias("shared"))
 
 
-def region_pivots(regions: DataFrame) -> DataFrame:
-    """Rows of regions with two documents or more, with the region's pivot.
-
-    Regions of rare shingles have a bounded size, so a window serves; those of
-    common ones are summed up before they meet, and joined.
-    """
-    least = F.struct("place", "size", "doc_id")
-    own = Window.partitionBy("shingle")
-    rare = regions.where("not common").withColumns({"pivot": F.min(least).over(own), "members": F.count(F.lit(1)).over(own)})
-    wide = regions.where("common")
-    pivots = wide.groupBy("shingle").agg(F.min(least).alias("pivot"), F.count(F.lit(1)).alias("members"))
-    return rare.unionByName(wide.join(pivots, "shingle")).where("members > 1").drop("members", "common")
-
-
 def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
@@ -150,26 +198,30 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     give a row; a doc_id should have one text.  Rows with a null doc_id get a null
     component.  Other columns are ignored.
     """
-    signed = stored(signatures(docs, common_shingles(docs, percent), percent), "signatures")
+    named = docs.where("doc_id is not null").select("doc_id", "text")
+    buckets = 1 + named.count() // DOCS_PER_BUCKET
+    shingles_in = ShingleOrder(common_shingles(named, percent, buckets), percent)
+    signed = stored(signatures(docs, shingles_in), "signatures")
     usable = signed.where("size > 0 and doc_id is not null")
-    # Equal sets are one node from here on.
-    classes = usable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.min_by(F.struct("size", "regions"), "doc_id").alias("own"))
-    regions = classes.select(F.col("node").alias("doc_id"), "own.size", F.explode("own.regions").alias("r")).select("doc_id", "size", "r.*")
-    regions = region_pivots(regions).checkpoint()
-    here = F.struct("place", "size")
-    with_pivot = regions.where("doc_id != pivot.doc_id").withColumn("here", here)
-    pairs = with_pivot.where(may_link("here", "pivot", percent)).select(
-        F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b"), F.col("size").alias("a_size"), F.col("pivot.size").alias("b_size")
+    # Equal sets lie in the same regions; their smallest doc_id stands for them from here on.
+    classes = usable.groupBy("digest").agg(F.min("doc_id").alias("node")).checkpoint()
+    regions = rare_regions(named, shingles_in, buckets).unionByName(common_regions(usable))
+    regions = regions.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").where("doc_id != pivot_id").distinct()
+    regions = stored(regions, "regions")
+    pairs = regions.where(may_link("", "pivot_", percent)).select(
+        F.col("doc_id").alias("a"), F.col("pivot_id").alias("b"), F.col("size").alias("a_size"), F.col("pivot_size").alias("b_size")
     ).distinct()
     measured = shared_counts(pairs, docs).checkpoint()
     linked = enough(F.col("shared"), F.col("a_size"), F.col("b_size"), percent)
     links = measured.where(linked).select("a", "b")
     labels = component_labels(links)
-    rest = shared_counts(open_pairs(regions, measured, labels, percent), docs).where(linked).select("a", "b").checkpoint()
-    if not rest.isEmpty():
-        labels = component_labels(links.unionByName(rest))
-    named = classes.select("digest", "node").join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("component"))
-    return signed.join(named, "digest", "left").select(
+    others = open_pairs(regions, measured, labels, percent).checkpoint()
+    if not others.isEmpty():
+        more = shared_counts(others, docs).where(linked).select("a", "b").checkpoint()
+        if not more.isEmpty():
+            labels = component_labels(links.unionByName(more))
+    groups = classes.select("digest", "node").join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("component"))
+    return signed.join(groups, "digest", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
@@ -180,20 +232,19 @@ def open_pairs(regions: DataFrame, measured: DataFrame, labels: DataFrame, perce
     distance = 1 - F.col("shared") / (F.col("a_size") + F.col("b_size") - F.col("shared"))
     to_pivot = measured.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot_id"), distance.alias("distance"))
     placed = (
-        regions.withColumn("pivot_id", F.col("pivot.doc_id"))
-        .where("doc_id != pivot_id")
-        .join(known, "doc_id", "left")
+        regions.join(known, "doc_id", "left")
         .join(known.toDF("pivot_id", "pivot_label"), "pivot_id", "left")
         .join(to_pivot, ["doc_id", "pivot_id"], "left")
         .select("shingle", "doc_id", "size", "place", "distance", F.coalesce("label", "doc_id").alias("label"), F.coalesce("pivot_label", "pivot_id").alias("pivot_label"))
     )
-    far = placed.where("label != pivot_label")
-    one, two = F.struct("size", "place").alias("one"), F.struct("size", "place").alias("two")
-    left = far.select("shingle", F.col("doc_id").alias("a"), F.col("label").alias("a_label"), F.col("distance").alias("a_distance"), one)
-    right = placed.select("shingle", F.col("doc_id").alias("b"), F.col("label").alias("b_label"), F.col("distance").alias("b_distance"), two)
+    columns = ["doc_id", "label", "distance", "size", "place"]
+    left = placed.where("label != pivot_label").select("shingle", *[F.col(c).alias(f"a_{c}") for c in columns])
+    right = placed.select("shingle", *[F.col(c).alias(f"b_{c}") for c in columns])
     window = F.coalesce(F.abs(F.col("a_distance") - F.col("b_distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-    met = left.join(right, "shingle").where((F.col("a_label") != F.col("b_label")) & window & may_link("one", "two", percent))
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(F.col("a") < F.col("b"), F.col("one.size")).otherwise(F.col("two.size")).alias("a_size"), F.when(F.col("a") < F.col("b"), F.col("two.size")).otherwise(F.col("one.size")).alias("b_size")).distinct()
+    met = left.join(right, "shingle").where((F.col("a_label") != F.col("b_label")) & window & may_link("a_", "b_", percent))
+    one, two = F.struct(F.col("a_doc_id").alias("id"), F.col("a_size").alias("size")), F.struct(F.col("b_doc_id").alias("id"), F.col("b_size").alias("size"))
+    met = met.select(F.least(one, two).alias("one"), F.greatest(one, two).alias("two"))
+    return met.select(F.col("one.id").alias("a"), F.col("two.id").alias("b"), F.col("one.size").alias("a_size"), F.col("two.size").alias("b_size")).distinct()
 
 
 def keep_first_of_groups(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from trendstream.llm.scratch import stored
 from trendstream.llm.suffix_runs import front_code, merge_runs, read_run, shared_prefixes
 from trendstream.llm.tables import read_corpus
-from trendstream.llm.words import mixed, slices, texts_of
+from trendstream.llm.words import mixed, slices, split_by, texts_of
 
 SPAN = 50
 GRAM = 24
@@ -76,13 +76,6 @@ class Places:
         return at + start, grams[at]
 
 
-def split_by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key and the places where it stands, in order."""
-    order = np.argsort(keys, kind="stable")
-    found, starts = np.unique(keys[order], return_index=True)
-    yield from zip(found.tolist(), np.split(order, starts[1:]))
-
-
 def shared_grams(docs: DataFrame, buckets: int) -> DataFrame:
     """For each document the codes (upper halves) of picked grams that another document picked too."""
 
@@ -95,7 +88,10 @@ def shared_grams(docs: DataFrame, buckets: int) -> DataFrame:
                 owner = np.repeat(np.arange(len(found), dtype=np.uint16), [len(f) for f in found])
                 ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
                 bucket, short = codes.astype(np.uint32) % np.uint32(buckets), (codes >> np.uint64(32)).astype(np.uint32)
-                rows = [(b, ids.tobytes(), owner[at].tobytes(), short[at].tobytes()) for b, at in split_by(bucket) if len(at)]
+                rows = []
+                for b, at in split_by(bucket):
+                    used, mine = np.unique(owner[at], return_inverse=True)
+                    rows.append((b, ids[used].tobytes(), mine.astype(np.uint16).tobytes(), short[at].tobytes()))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "ids", "owner", "codes"])
 
@@ -108,7 +104,7 @@ def shared_grams(docs: DataFrame, buckets: int) -> DataFrame:
         _, place, count = np.unique(code, return_inverse=True, return_counts=True)
         again = count[place] > 1
         owner, code = owner[again], code[again]
-        rows = [(doc, code[at].tobytes()) for doc, at in split_by(owner) if len(at)]
+        rows = [(doc, code[at].tobytes()) for doc, at in split_by(owner)]
         docs, grams = zip(*rows) if rows else ([], [])
         return pa.table([pa.array(docs, pa.int64()), pa.array(grams, pa.binary())], ["doc_id", "grams"])
 

@@ -51,3 +51,12 @@ def shingle_codes(codes: np.ndarray, size: int) -> np.ndarray:
         out = (out + codes[i : i + count]) * _ODD
         out ^= out >> _SHIFT
     return mixed(out)
+
+
+def split_by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key and the places where it stands, in order."""
+    if not len(keys):
+        return
+    order = np.argsort(keys, kind="stable")
+    found, starts = np.unique(keys[order], return_index=True)
+    yield from zip(found.tolist(), np.split(order, starts[1:]))
