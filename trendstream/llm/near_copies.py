@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from trendstream.llm.components import component_labels
+from trendstream.llm.lookups import rows_with
 from trendstream.llm.scratch import stored
 from trendstream.llm.tables import read_corpus
 from trendstream.llm.words import shingle_codes, slices, split_by, texts_of, word_codes
@@ -175,8 +176,7 @@ def may_link(prefix: str, other: str, percent: int) -> Column:
 
 
 def shared_counts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the number of shingles that the two documents share."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    """Stored ``pairs`` (a, b) with the number of shingles that the two documents share."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -184,8 +184,11 @@ def shared_counts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 found = [shingle_set(t).view(np.int64) for t in texts_of(batch.column("text"))]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(nodes, "doc_id").mapInArrow(sets, "doc_id long, shingles array<long>")
-    left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
+    def sets_of(side: str, name: str) -> DataFrame:
+        ids = pairs.select(F.col(side).alias("doc_id")).distinct()
+        return rows_with(docs.select("doc_id", "text"), ids, "doc_id").mapInArrow(sets, "doc_id long, shingles array<long>").toDF(side, name)
+
+    left, right = sets_of("a", "left"), sets_of("b", "right")
     return pairs.join(left, "a").join(right, "b").select(*pairs.columns, F.size(F.array_intersect("left", "right")).alias("shared"))
 
 
@@ -210,7 +213,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     regions = stored(regions, "regions")
     pairs = regions.where(may_link("", "pivot_", percent)).select(
         F.col("doc_id").alias("a"), F.col("pivot_id").alias("b"), F.col("size").alias("a_size"), F.col("pivot_size").alias("b_size")
-    ).distinct()
+    ).distinct().checkpoint()
     measured = shared_counts(pairs, docs).checkpoint()
     linked = enough(F.col("shared"), F.col("a_size"), F.col("b_size"), percent)
     links = measured.where(linked).select("a", "b")
@@ -249,8 +252,8 @@ def open_pairs(regions: DataFrame, measured: DataFrame, labels: DataFrame, perce
 
 def keep_first_of_groups(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is the smallest of its group; rows without a doc_id stay."""
-    kept = link_documents(docs).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_anti").select(*docs.columns)
+    copies = link_documents(docs).where("doc_id > component_id").select("doc_id").distinct().checkpoint()
+    return rows_with(docs, copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_copies_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendstream.llm.lookups import rows_with
 from trendstream.llm.scratch import stored
 from trendstream.llm.suffix_runs import front_code, merge_runs, read_run, shared_prefixes
 from trendstream.llm.tables import read_corpus
@@ -227,7 +228,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, start, stop) of the bytes covered by strings of 50 bytes that a smaller doc_id also has; spans overlap."""
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     buckets = 1 + docs.count() // DOCS_PER_BUCKET
-    texts = docs.join(shared_grams(docs, buckets), "doc_id")
+    grams = stored(shared_grams(docs, buckets), "shared_grams")
+    texts = rows_with(docs, grams.select("doc_id"), "doc_id").join(grams, "doc_id")
     return suffix_runs(texts, buckets).groupBy("bucket").applyInArrow(repeats_of, SPANS)
 
 
@@ -250,7 +252,10 @@ def with_spans(docs: DataFrame) -> DataFrame:
     """``docs`` with the spans to remove from each row's text, as column ``_spans``."""
     spans = stored(repeated_spans(docs), "repeated_spans")
     lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
-    return docs.join(lists, "doc_id", "left").select(*docs.columns, "_spans")
+    touched = spans.select("doc_id").distinct().checkpoint()
+    # Most texts stay whole, and needn't be shuffled to learn it.
+    whole = rows_with(docs, touched, "doc_id", "left_anti").select(*docs.columns, F.lit(None).cast(lists.schema["_spans"].dataType).alias("_spans"))
+    return whole.unionByName(rows_with(docs, touched, "doc_id").join(lists, "doc_id").select(*docs.columns, "_spans"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
