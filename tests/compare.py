@@ -20,9 +20,18 @@ TABLES = (
     "ticks",
     "events",
     "documents",
+    "benchmark",
+    "labels",
+    "pages",
+    "conversations",
 )
 
 
+def sf_dir(name: str) -> str:
+    """The folder of test tables called ``name``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

@@ -8,18 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from compare import assert_same_rows, duck_rows, normalize_rows
-
-__all__ = ["assert_same_rows", "duck_rows", "normalize_rows", "sf_dir"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -46,11 +46,10 @@ def timed_keys(spark, per_slot, key="k", slide=3):
 
 
 SLIDING = [
-    (2, [3, 2, 0, 0, 1, 0, 0, 0], [3, 5, 2, 0, 1, 1, 0, None]),
-    (3, [3, 2, 0, 0, 1, 0, 0, 0], [3, 5, 5, 2, 1, 1, 1, 0]),
-    (4, [3, 2, 0, 0, 1, 0, 0, 0], [3, 5, 5, 5, 3, 1, 1, 1]),
-    (5, [3, 2, 0, 0, 1, 0, 0, 0], [3, 5, 5, 5, 6, 3, 1, 1]),
-    (5, [3, 11, 5, 13, 7, 17, 0, 3, 50, 600, 7000], [3, 14, 19, 32, 39, 53, 42, 40, 77, 670, 7653]),
+    (2, [4, 1, 0, 0, 0, 2, 5], [4, 5, 1, 0, None, 2, 7]),
+    (3, [4, 1, 0, 0, 0, 2, 5], [4, 5, 5, 1, 0, 2, 7]),
+    (4, [4, 1, 0, 0, 0, 2, 5], [4, 5, 5, 5, 1, 2, 7]),
+    (6, [9, 0, 20, 0, 1, 300, 0, 6], [9, 9, 29, 29, 30, 330, 321, 327]),
 ]
 
 
@@ -92,13 +91,12 @@ def test_uneven_division_uses_whole_slots():
 
 
 NTH = [
-    (1, [1, 2, 3, 4, 5, 6, 7], [0, 0, 0, 0, 0, 0, 0]),
-    (2, [1, 2, 3, 4, 5, 6, 7], [1, 2, 3, 4, 5, 6, 7]),
-    (3, [1, 2, 3, 4, 5, 6, 7], [1, 3, 5, 7, 9, 11, 13]),
-    (4, [1, 2, 3, 4, 5, 6, 7], [1, 3, 6, 9, 12, 15, 18]),
-    (5, [1, 2, 3, 4, 5, 6, 7], [1, 3, 6, 10, 14, 18, 22]),
-    (6, [1, 2, 3, 4, 5, 6, 7], [1, 3, 6, 10, 15, 20, 25]),
-    (2, [0, 4], [0, 4]),
+    (1, [3, 1, 4, 2, 6], [0, 0, 0, 0, 0]),
+    (2, [3, 1, 4, 2, 6], [3, 1, 4, 2, 6]),
+    (3, [3, 1, 4, 2, 6], [3, 4, 5, 6, 8]),
+    (4, [3, 1, 4, 2, 6], [3, 4, 8, 7, 12]),
+    (6, [3, 1, 4, 2, 6], [3, 4, 8, 10, 16]),
+    (2, [0, 0, 9], [0, 0, 9]),
 ]
 
 
@@ -160,22 +158,19 @@ def entries(spark, pairs):
     return spark.createDataFrame([(k, c, None, i) for i, (k, c) in enumerate(pairs)], RANKABLE)
 
 
-LETTERS = {c: i + 1 for i, c in enumerate("ABCDEFGH")}
-
-
 def test_ranking_sort_and_bound(spark):
-    df = entries(spark, [(k, LETTERS[k]) for k in "GBFACDEH"])
-    assert [r["obj"] for r in top_n(df, "obj", "count", 10).orderBy("rank").collect()] == list("HGFEDCBA")
-    assert top_n(entries(spark, [(k, LETTERS[k]) for k in "ABCD"]), "obj", "count", 2).count() == 2
+    df = entries(spark, [("elm", 3), ("ash", 40), ("oak", 12), ("fir", 7)])
+    assert [r["obj"] for r in top_n(df, "obj", "count", 10).orderBy("rank").collect()] == ["ash", "oak", "fir", "elm"]
+    assert [r["obj"] for r in top_n(df, "obj", "count", 2).orderBy("rank").collect()] == ["ash", "oak"]
 
 
 def test_merge_replaces_and_does_not_add(spark):
-    first = [(k, LETTERS[k]) for k in "BFA"]
-    second = [(k, LETTERS[k]) for k in "CDE"] + [("A", 1)]
+    first = [("elm", 3), ("oak", 12)]
+    second = [("fir", 7), ("oak", 5)]
     df = entries(spark, first + second)
     latest = latest_per_key(df, ["obj"], "seq", ["count"])
     got = [(r["obj"], r["count"]) for r in top_n(latest, "obj", "count", 10).orderBy("rank").collect()]
-    assert got == [("F", 6), ("E", 5), ("D", 4), ("C", 3), ("B", 2), ("A", 1)]
+    assert got == [("fir", 7), ("oak", 5), ("elm", 3)]
 
 
 def test_repeated_key_keeps_latest_even_when_smaller(spark):
@@ -185,11 +180,11 @@ def test_repeated_key_keeps_latest_even_when_smaller(spark):
 
 def test_prune_zero_counts(spark):
     arr = spark.createDataFrame(
-        [([("B", 2), ("Z", 0), ("Z2", 0), ("D", 4), ("Z3", 0), ("Z4", 0), ("C", 3)],), ([],), (None,)],
+        [([("fig", 0), ("kiwi", 7), ("pear", 0), ("plum", 1)],), ([],), (None,)],
         "rankings array<struct<obj:string,count:bigint>>",
     )
     got = [r[0] for r in arr.select(prune_zero_counts(F.col("rankings"))).collect()]
-    assert [[e["obj"] for e in got[0]], got[1], got[2]] == [["B", "D", "C"], [], None]
+    assert [[e["obj"] for e in got[0]], got[1], got[2]] == [["kiwi", "plum"], [], None]
 
 
 def test_ties_and_forgotten_keys(spark):

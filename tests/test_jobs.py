@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from conftest import normalize_rows, sf_dir
+from compare import normalize_rows, sf_dir
 from trendstream.plans import exclamation, expiry, feeds, ingest, rankings, rolling_top_words, word_counts
 from trendstream.session import build_session, checkpoint_root
 

@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from conftest import sf_dir
+from compare import sf_dir
 from trendstream.plans import (
     active_users,
     documents,

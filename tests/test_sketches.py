@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from compare import sf_dir
 from trendstream.operators.sketches import counters_for, heavy_hitters
 from trendstream.plans import approx, rolling_top_words
 from trendstream.plans.common import counted_words

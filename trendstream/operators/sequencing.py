@@ -6,8 +6,8 @@ the data.  The operators here split each key's rows over many tasks and
 stitch the pieces together through small per-piece summaries:
 
 * :func:`number_rows` - row numbers: range-partition and sort, number rows
-  within each task, then add the key's row counts of earlier tasks (a
-  running sum over one row per task and key).
+  within each task, store that, then add the key's row counts of earlier
+  tasks (a running sum over one row per task and key).
 * :func:`nth_previous` - the value ``k`` rows back: look back within the
   bucket, and for the first ``k`` rows of a bucket take the tail of the
   previous non-empty buckets (each non-empty bucket holds a row, so the last
@@ -61,6 +61,9 @@ def number_rows(
         .sortWithinPartitions(*keys, *order_by)
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        # Stored: a second range partitioning would draw other bounds, and its
+        # task numbers would not fit the counts.
+        .checkpoint()
     )
     per_task = ranged.groupBy("_task", *partition_by).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")

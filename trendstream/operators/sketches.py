@@ -2,8 +2,8 @@
 
 Each task keeps at most ``k = ceil(1 / eps)`` counters.  A batch of rows is
 counted (vectorised, one Arrow batch at a time) and added to the counters;
-when more than ``k`` remain, the ``(k+1)``-th largest value is subtracted from
-all of them and the non-positive ones are dropped.  Estimates never exceed the
+when more than ``k`` remain, the ``k`` largest stay, less the ``(k+1)``-th
+largest value.  A counter may so fall to zero, but keys that tie don't vanish.  Estimates never exceed the
 exact count and fall short by at most ``eps`` times the task's row count.
 
 The summaries of all tasks are summed with an ordinary aggregation.  Errors
@@ -34,9 +34,8 @@ def counters_for(eps: float) -> int:
 def _shrink(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
         return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
+    largest = counts.nlargest(k + 1)
+    return largest.iloc[:-1] - largest.iloc[-1]
 
 
 def _shrink_groups(counts: pd.Series, k: int) -> pd.Series:
@@ -48,8 +47,7 @@ def _shrink_groups(counts: pd.Series, k: int) -> pd.Series:
     cut_rows = counts[(ranks == k + 1) & (sizes > k)]
     cut = cut_rows.groupby(level=0).max()
     cuts = pd.Series(cut.reindex(counts.index.get_level_values(0)).fillna(0).to_numpy(), index=counts.index)
-    shrunk = counts - cuts
-    return shrunk[shrunk > 0]
+    return (counts - cuts)[ranks <= k]
 
 
 def _summaries(key: str, k: int, group: str | None):

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from trendstream.sources.generators import (
     DEFAULT_SEED,
+    FIXED_WORDS,
+    SENTENCES,
     VOCABULARY_SIZE,
     WORD_LENGTH,
     fixed_words,
@@ -55,14 +57,12 @@ _PICK = "CAST(('0x' || substr(md5('31:' || CAST({key} AS VARCHAR)), 1, 8)) AS BI
 
 # Reference SQL (DuckDB) reproducing the seeded draws over the word_events and feed_lines views.
 FIXED_WORDS_SQL = f"""
-SELECT id, ['Jack', 'Mary', 'Jill', 'McDonald'][{_PICK.format(key='id', m=4)} + 1] AS word
+SELECT id, {list(FIXED_WORDS)}[{_PICK.format(key='id', m=4)} + 1] AS word
 FROM (SELECT DISTINCT event_id AS id FROM word_events)
 """
 
 RANDOM_SENTENCES_SQL = f"""
-SELECT id, ['the cow jumped over the moon', 'an apple a day keeps the doctor away',
-            'four score and seven years ago', 'snow white and the seven dwarfs',
-            'i am at two with nature'][{_PICK.format(key='id', m=5)} + 1] AS sentence
+SELECT id, {list(SENTENCES)}[{_PICK.format(key='id', m=5)} + 1] AS sentence
 FROM (SELECT DISTINCT line_id AS id FROM feed_lines)
 """
 

@@ -66,9 +66,8 @@ def rankable_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_updates(updates: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Distinct rankable counter rows (replays removed)."""
-    valid, _ = split_rankable(updates.select(*COUNTER_COLUMNS, *extra))
-    return valid.distinct()
+    """Rankable counter rows.  Replays are whole copies, so taking the newest row of a key ignores them."""
+    return split_rankable(updates.select(*COUNTER_COLUMNS, *extra))[0]
 
 
 # ------------------------------------------------------------ latest and top
@@ -201,7 +200,7 @@ def ranking_snapshots(updates: DataFrame, ticks: DataFrame, n: int = TOP_N) -> D
     kept; a tick with nothing seen gives ``[]``.
     """
     numbered = number_ticks(ticks, materialize=True)
-    seen = first_tick_at_or_after(valid_updates(updates), "window_end", numbered)
+    seen = first_tick_at_or_after(valid_updates(updates).distinct(), "window_end", numbered)
     vers = versions(seen, "obj", F.col("seq"), ["count"])
     return rankings_at_ticks(vers, "obj", "count", numbered, n, ["obj", "count"])
 

@@ -15,13 +15,14 @@ from pyspark.sql import SparkSession
 MODES = ("local", "cluster")
 
 # Settings every job wants: UTC times, adaptive execution (coalescing and skew
-# splitting of shuffles at run time) and no web UI.
+# splitting of shuffles at run time), no web UI, and stream state on disk.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
