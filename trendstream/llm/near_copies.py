@@ -12,7 +12,7 @@ window where the triangle inequality allows another link meet again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,15 +49,35 @@ def first_places(size: int, percent: int) -> int:
 def common_shingles(docs: DataFrame, percent: int, buckets: int) -> np.ndarray:
     """Upper halves of the codes of shingles found in many documents, sorted.
 
-    Only shingles that may come early in the order count.  Codes travel as
-    packed arrays.  The list has a fixed bound, because the limit rises with
-    the number of shingles; the order, and so the result, is right for any list.
+    First only shingles that may come early in the order are counted.  Texts
+    made up mostly of common ones reach further into their sets, so all of
+    theirs are counted next.  The order, and so the result, is right for any list.
     """
+
+    def early(shingles: np.ndarray) -> np.ndarray:
+        return shingles[: 2 * first_places(len(shingles), percent)]
+
+    common = frequent_shingles(docs, early, buckets)
+
+    def reaching_further(shingles: np.ndarray) -> np.ndarray:
+        seen = np.isin((early(shingles) >> np.uint64(32)).astype(np.uint32), common).sum()
+        return shingles if seen >= first_places(len(shingles), percent) // 2 else shingles[:0]
+
+    return np.union1d(common, frequent_shingles(docs, reaching_further, buckets))
+
+
+def frequent_shingles(docs: DataFrame, chosen: Callable[[np.ndarray], np.ndarray], buckets: int) -> np.ndarray:
+    """Upper halves of the codes that are ``chosen`` from many documents' sets.
+
+    Codes travel as packed arrays.  The list has a fixed bound, because the
+    limit rises with the number of codes.
+    """
+
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, 4000):
                 sets = [shingle_set(t) for t in texts_of(batch.column("text"))]
-                codes = np.sort(np.concatenate([s[: 2 * first_places(len(s), percent)] for s in sets]) >> np.uint64(32)).astype(np.uint32)
+                codes = np.sort(np.concatenate([chosen(s) for s in sets]) >> np.uint64(32)).astype(np.uint32)
                 bucket = codes % np.uint32(buckets)
                 order = np.argsort(bucket, kind="stable")
                 found, starts = np.unique(bucket[order], return_index=True)

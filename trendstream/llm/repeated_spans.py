@@ -105,12 +105,10 @@ def shared_grams(docs: DataFrame, buckets: int) -> DataFrame:
         _, place, count = np.unique(code, return_inverse=True, return_counts=True)
         again = count[place] > 1
         owner, code = owner[again], code[again]
-        rows = [(doc, code[at].tobytes()) for doc, at in split_by(owner)]
-        docs, grams = zip(*rows) if rows else ([], [])
-        return pa.table([pa.array(docs, pa.int64()), pa.array(grams, pa.binary())], ["doc_id", "grams"])
+        return pa.table([pa.array(owner), pa.array(code.view(np.int32))], ["doc_id", "gram"])
 
-    parts = docs.mapInArrow(picked, "bucket long, ids binary, owner binary, codes binary").groupBy("bucket").applyInArrow(shared, "doc_id long, grams binary")
-    return parts.groupBy("doc_id").agg(F.collect_list("grams").alias("grams"))
+    parts = docs.mapInArrow(picked, "bucket long, ids binary, owner binary, codes binary").groupBy("bucket").applyInArrow(shared, "doc_id long, gram int")
+    return parts.groupBy("doc_id").agg(F.collect_list("gram").alias("grams"))
 
 
 def contexts(text: bytes, places: np.ndarray) -> np.ndarray:
@@ -147,9 +145,11 @@ def suffix_runs(texts: DataFrame, buckets: int) -> DataFrame:
         for whole in batches:
             for batch in slices(whole, DOCS_PER_RUN):
                 keys, docs, places, codes = [], [], [], []
-                for doc, text, grams in zip(batch.column("doc_id").to_pylist(), texts_of(batch.column("text")), batch.column("grams").to_pylist()):
+                lists = batch.column("grams")
+                grams_of = np.split(lists.flatten().to_numpy().view(np.uint32), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+                for doc, text, grams in zip(batch.column("doc_id").to_pylist(), texts_of(batch.column("text")), grams_of):
                     at, code = finder.of(text)
-                    shared = np.isin((code >> np.uint64(32)).astype(np.uint32), np.frombuffer(b"".join(grams), np.uint32))
+                    shared = np.isin((code >> np.uint64(32)).astype(np.uint32), grams)
                     keys.append(contexts(text, at[shared]))
                     docs.append(np.full(shared.sum(), doc))
                     places.append(at[shared])
