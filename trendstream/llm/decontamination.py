@@ -42,8 +42,8 @@ class Items(NamedTuple):
 
 
 def codes_of(text: bytes) -> np.ndarray:
-    """Codes of a text's words without case (A-Z) and punctuation."""
-    return word_codes(text.lower().translate(None, PUNCTUATION).split())
+    """Codes of a text's words without case and punctuation."""
+    return word_codes(text.decode().lower().encode().translate(None, PUNCTUATION).split())
 
 
 def with_seeds(ids: list[int], words: list[np.ndarray], keep: dict[int, int] | None = None) -> Items:
