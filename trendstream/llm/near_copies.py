@@ -24,7 +24,7 @@ from trendstream.llm.components import component_labels
 from trendstream.llm.lookups import rows_with
 from trendstream.llm.scratch import stored
 from trendstream.llm.tables import read_corpus
-from trendstream.llm.words import shingle_codes, slices, split_by, texts_of, word_codes
+from trendstream.llm.words import distinct, listed, shingle_codes, slices, split_by, texts_of, word_codes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -38,7 +38,7 @@ REGIONS = "shingle long, doc_id long, size long, place long, pivot_place long, p
 
 def shingle_set(text: bytes) -> np.ndarray:
     """The distinct shingle codes of a text, sorted; the whole text is one shingle if it is shorter."""
-    return np.unique(shingle_codes(word_codes(text.lower().split()), SHINGLE_WORDS))
+    return distinct(shingle_codes(word_codes(text.lower().split()), SHINGLE_WORDS))
 
 
 def first_places(size: int, percent: int) -> int:
@@ -60,7 +60,7 @@ def common_shingles(docs: DataFrame, percent: int, buckets: int) -> np.ndarray:
     common = frequent_shingles(docs, early, buckets)
 
     def reaching_further(shingles: np.ndarray) -> np.ndarray:
-        seen = np.isin((early(shingles) >> np.uint64(32)).astype(np.uint32), common).sum()
+        seen = listed((early(shingles) >> np.uint64(32)).astype(np.uint32), common).sum()
         return shingles if seen >= first_places(len(shingles), percent) // 2 else shingles[:0]
 
     return np.union1d(common, frequent_shingles(docs, reaching_further, buckets))
@@ -101,9 +101,7 @@ class ShingleOrder:
 
     def first(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shingles of a set, one of which any similar set shares, and which of them are common."""
-        upper = (shingles >> np.uint64(32)).astype(np.uint32)
-        at = np.minimum(np.searchsorted(self.common, upper), max(0, len(self.common) - 1))
-        last = self.common[at] == upper if len(self.common) else np.zeros(len(upper), bool)
+        last = listed((shingles >> np.uint64(32)).astype(np.uint32), self.common)
         order = np.argsort(last, kind="stable")[: first_places(len(shingles), self.percent)]
         return shingles[order], last[order]
 

@@ -53,6 +53,19 @@ def shingle_codes(codes: np.ndarray, size: int) -> np.ndarray:
     return mixed(out)
 
 
+def distinct(codes: np.ndarray) -> np.ndarray:
+    """The distinct codes, sorted."""
+    codes = np.sort(codes)
+    return codes[np.concatenate([[True], codes[1:] != codes[:-1]])[: len(codes)]]
+
+
+def listed(codes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which codes are in ``known``, a sorted list that may be far longer than ``codes``."""
+    if not len(known):
+        return np.zeros(len(codes), bool)
+    return known[np.minimum(np.searchsorted(known, codes), len(known) - 1)] == codes
+
+
 def split_by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct key and the places where it stands, in order."""
     if not len(keys):
