@@ -13,6 +13,7 @@ import os
 import random
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ from trendstream.llm.words import slices, texts_of, word_codes
 VOCABULARY = "piece_bpe_32k.model"
 HELD_OUT = (7, 2)
 START = "▁"
+LOG_10 = math.log(10)
 # Words with at least this share of all tokens are scored from a list; so it has at most 100,000.
 FREQUENT_SHARE = 1e-5
 # So many rarer tokens meet in one task.
@@ -42,8 +44,11 @@ class Lattice:
     """Marginal log10 probabilities of words over all their segmentations."""
 
     def __init__(self, pieces: dict[str, float], other_byte: float) -> None:
-        self.pieces, self.other_byte = pieces, other_byte
-        self.longest = max(map(len, pieces), default=1)
+        # Natural logs inside.  Starts of pieces that are no pieces themselves are there too, as impossible ones.
+        self.pieces = {piece[:end]: -math.inf for piece in pieces for end in range(1, len(piece))}
+        self.pieces |= {piece: log * LOG_10 for piece, log in pieces.items()}
+        self.letters = {piece for piece in pieces if len(piece) == 1}
+        self.other_byte = other_byte * LOG_10
         self.known: dict[bytes, float] = {}
 
     def word(self, word: bytes) -> float:
@@ -56,15 +61,24 @@ class Lattice:
         return found
 
     def forward(self, text: str) -> float:
-        pieces, longest = self.pieces, self.longest
-        reach = [0.0]
-        for end in range(1, len(text) + 1):
-            ways = [reach[start] + pieces[part] for start in range(max(0, end - longest), end) if (part := text[start:end]) in pieces]
-            if text[end - 1] not in pieces:
-                ways.append(reach[end - 1] + self.other_byte * len(text[end - 1].encode()))
-            top = max(ways)
-            reach.append(top + math.log10(sum([10 ** (way - top) for way in ways])) if len(ways) > 1 else top)
-        return reach[-1]
+        """Carry each place's probability to the ends of all pieces that start there, in logs."""
+        piece, exp, log1p, never, size = self.pieces.get, math.exp, math.log1p, -math.inf, len(text)
+        reach = [never] * (size + 1)
+        reach[0] = 0.0
+        for start, letter in enumerate(text):
+            here = reach[start]
+            if letter not in self.letters:
+                # Only a character that is no piece itself is spelled in bytes.
+                spelled = here + self.other_byte * len(letter.encode())
+                reach[start + 1] = float(np.logaddexp(reach[start + 1], spelled))
+            for end in range(start + 1, size + 1):
+                log = piece(text[start:end])
+                if log is None:
+                    break
+                if log != never:
+                    way, others = here + log, reach[end]
+                    reach[end] = way + log1p(exp(others - way)) if way > others else others + log1p(exp(way - others))
+        return reach[size] / LOG_10
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -173,27 +187,28 @@ def word_parts(docs: DataFrame, frequent: dict[bytes, int], lattice: Lattice, mo
     Arrays of a row are packed: ``owner`` says for each word which row of
     ``rows`` it stands in.
     """
-    logs = {w: math.log10(n + 1) for w, n in frequent.items()}
+    places = {w: i for i, w in enumerate(frequent)}
+    logs = np.log10(np.array([*frequent.values(), 0]) + 1)
     names = ["bucket", "rows", "trains", "owner", "words", "lattice", "alone"]
     alone_type = pa.list_(pa.struct([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64())]))
     kinds = [pa.int64(), *[pa.binary()] * 5, alone_type]
     end = float(model.logs(np.array([documents]), np.array([-9.0]))[0])
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = list(frequent)
-        scores = dict(zip(words, model.logs(np.array([frequent[w] for w in words]), np.array(list(map(lattice.word, words)))).tolist()))
+        scores = model.logs(np.array(list(frequent.values())), np.array(list(map(lattice.word, frequent)), float))
         for whole in batches:
             for batch in slices(whole, 2000):
                 ids, rows, held = (batch.column(c).to_pylist() for c in ("doc_id", "row", "held_out"))
                 alone, rare, owner = [], [], []
                 for i, text in enumerate(texts_of(batch.column("text"))):
                     words = text.lower().split()
-                    known = [logs[w] for w in words if w in logs]
-                    others = [w for w in words if w not in logs]
+                    at = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
+                    others = list(compress(words, (at < 0).tolist()))
+                    known = at[at >= 0]
                     rare += others
                     owner.append(np.full(len(others), i, np.uint16))
-                    score = math.fsum([scores[w] for w in words if w in scores]) + end
-                    alone.append({"row": rows[i], "doc_id": ids[i], "held_out": held[i], "n_tokens": len(words) + 1, "n_known": len(known) + (documents > 0), "logs": math.fsum(known) + math.log10(documents + 1), "score": score})
+                    score = float(scores[known].sum()) + end
+                    alone.append({"row": rows[i], "doc_id": ids[i], "held_out": held[i], "n_tokens": len(words) + 1, "n_known": len(known) + (documents > 0), "logs": float(logs[known].sum()) + math.log10(documents + 1), "score": score})
                 codes, owners, ways = word_codes(rare), np.concatenate(owner), np.array(list(map(lattice.word, rare)), np.float32)
                 bucket = (codes >> np.uint64(32)) % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
