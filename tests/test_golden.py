@@ -27,6 +27,7 @@ from trendstream.operators.snapshots import number_ticks, tick_window_lengths
 from trendstream.operators.windows import nth_last_age, rolling_count, sliding_count, slots_for
 from trendstream.plans.exclamation import suffix_chain
 from trendstream.plans.meters import count_snapshots
+from trendstream.plans.feeds import notices, quarantined, statuses
 from trendstream.sources.feed import status_text
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -258,6 +259,15 @@ def test_feed_keeps_statuses_only(spark):
     assert [r["text"] for r in status_text(lines).collect()] == ["hi"]
 
 
+def test_a_notice_with_a_text_but_no_id_is_a_notice(spark):
+    # Made-up feed lines: a typed status, a status that only looks like a notice, a notice with a text, others.
+    values = ['{"text":"a","id":1}', '{"text":"b","id":2,"limit":{}}', '{"text":"c","limit":{}}', '{"delete":{}}', '{"text":"d"}', None]
+    lines = spark.createDataFrame([(i, at(i), v) for i, v in enumerate(values)], "line_id long, received_at timestamp, value string")
+    assert {(r["line_id"], r["kind"]) for r in notices(lines).collect()} == {(2, "limit"), (3, "delete")}
+    assert {r["line_id"] for r in quarantined(lines).collect()} == {4, 5}
+    assert {r["status_id"] for r in statuses(lines).collect()} == {1, 2}
+
+
 def changes_df(spark):
     log = [
         ("a", "put", "x", 0), ("b", "put", "x", 14), ("c", "put", "x", 15),

@@ -28,7 +28,6 @@ from trendstream.operators.ranking import top_n_per_group
 from trendstream.operators.windows import sliding_count
 from trendstream.sources.feed import (
     BROKEN,
-    NOTICE,
     classify_lines,
     distinct_lines,
     status_records,
@@ -63,18 +62,15 @@ def statuses(lines: DataFrame) -> DataFrame:
 def notices(lines: DataFrame) -> DataFrame:
     """Control notices: ``line_id, received_at, kind``."""
     c = classify_lines(distinct_lines(lines))
-    return c.where(F.col("kind") == NOTICE).select(
+    return c.where(F.col("notice_kind").isNotNull()).select(
         "line_id", "received_at", F.col("notice_kind").alias("kind")
     )
 
 
 def quarantined(lines: DataFrame) -> DataFrame:
     """Lines that are neither typed statuses nor notices: ``line_id, received_at, value``."""
-    d = distinct_lines(lines)
-    c = classify_lines(d)
-    typed = status_records(d).select("line_id")
-    other = c.where(F.col("kind") != NOTICE).join(typed, "line_id", "left_anti")
-    return other.select("line_id", "received_at", "value")
+    c = classify_lines(distinct_lines(lines))
+    return c.where(~F.col("typed") & F.col("notice_kind").isNull()).select("line_id", "received_at", "value")
 
 
 def status_ingest_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +148,7 @@ _KIND = """CASE WHEN json_extract(value, '$.delete') IS NOT NULL THEN 'delete'
             WHEN json_extract(value, '$.scrub_geo') IS NOT NULL THEN 'scrub_geo'
             WHEN json_extract(value, '$.warning') IS NOT NULL THEN 'warning' END"""
 _NOTICE = f"""(json_valid(value) AND json_type(value) = 'OBJECT'
-  AND coalesce(json_type(value, '$.text'), '') <> 'VARCHAR' AND {_KIND} IS NOT NULL)"""
+  AND NOT coalesce({_TYPED}, false) AND {_KIND} IS NOT NULL)"""
 
 FEED_NOTICES_SQL = f"""
 WITH {_LINES}

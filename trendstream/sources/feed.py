@@ -36,7 +36,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed VARIANT), ``kind`` and ``notice_kind``."""
+    """Add ``doc`` (the parsed VARIANT), ``kind``, ``typed`` and ``notice_kind``.
+
+    ``typed`` marks statuses with an integer id.  Any other object with a notice
+    member has its ``notice_kind``, also if it carries a text that can be relayed.
+    """
     parsed = lines.withColumn("doc", F.try_parse_json(F.col("value")))
     doc = F.col("doc")
     notice = F.lit(None).cast("string")
@@ -48,8 +52,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(notice.isNotNull(), F.lit(NOTICE))
         .otherwise(F.lit(BROKEN))
     )
-    return parsed.withColumn("kind", kind).withColumn(
-        "notice_kind", F.when(F.col("kind") == NOTICE, notice)
+    has_id = _json_type(doc, "$.id").isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    typed = F.coalesce(is_status & has_id, F.lit(False))
+    return (
+        parsed.withColumn("kind", kind)
+        .withColumn("typed", typed)
+        .withColumn("notice_kind", F.when(~F.col("typed"), notice))
     )
 
 
@@ -72,8 +80,7 @@ def status_records(lines: DataFrame) -> DataFrame:
     """
     c = classify_lines(lines)
     doc = F.col("doc")
-    has_id = _json_type(doc, "$.id").isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    return c.where((F.col("kind") == STATUS) & has_id).select(
+    return c.where("typed").select(
         F.try_variant_get(doc, "$.id", "bigint").alias("status_id"),
         F.try_variant_get(doc, "$.created_at", "string").try_cast("timestamp").alias("created_at"),
         F.try_variant_get(doc, "$.user.id", "bigint").alias("user_id"),

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendstream.functions.text import append_suffix
 from trendstream.plans.ingest import COLUMNS, quarantine_reason
-from trendstream.sources.feed import BROKEN, NOTICE, STATUS, classify_lines, status_records
+from trendstream.sources.feed import BROKEN, STATUS, classify_lines, status_records
 from trendstream.streaming.runner import Trigger, read_batches, start_append, start_batches, write_batch
 
 
@@ -55,12 +55,11 @@ def _feed_batches(output: str, with_status_records: bool):
             write_batch(counted, f"{output}/metrics", batch_id)
             if with_status_records:
                 write_batch(status_records(batch), f"{output}/records", batch_id)
-                notices = c.where(F.col("kind") == NOTICE).select(
+                notices = c.where(F.col("notice_kind").isNotNull()).select(
                     "line_id", "received_at", F.col("notice_kind").alias("kind")
                 )
                 write_batch(notices, f"{output}/notices", batch_id)
-                typed = status_records(batch).select("line_id")
-                other = c.where(F.col("kind") != NOTICE).join(typed, "line_id", "left_anti")
+                other = c.where(~F.col("typed") & F.col("notice_kind").isNull())
                 write_batch(other.select("line_id", "received_at", "value"), f"{output}/quarantine", batch_id)
         finally:
             c.unpersist()
