@@ -21,7 +21,7 @@ def micros(ts: Column) -> Column:
 
 def floor_div(x: Column, m: int) -> Column:
     """Exact floor division of a BIGINT column by a positive integer."""
-    return ((x - F.pmod(x, F.lit(m))) / F.lit(m)).cast("long")
+    return F.call_function("div", x - F.pmod(x, F.lit(m)), F.lit(m))
 
 
 def slot_of(ts: Column, slide_seconds: int) -> Column:

@@ -3,6 +3,7 @@
 Each line's value is one JSON document.  It is parsed once into a VARIANT with
 ``try_parse_json`` (a broken line gives NULL instead of failing the job), and
 members are checked by their JSON type, so ``{"text": 123}`` is not a status.
+A document followed by anything else is broken as a whole.
 
 * status - a JSON object whose top-level ``text`` is a string
 * notice - an object with a top-level ``delete``, ``limit``, ``scrub_geo`` or
@@ -35,13 +36,25 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", "received_at", "value").distinct()
 
 
+def whole_document(value: Column) -> Column:
+    """The one JSON document that ``value`` is, as a VARIANT; NULL if it is broken or more follows.
+
+    The parser stops after the first document.  So the value is parsed as the
+    first item of an array that ends with the value's hash: the hash is in
+    second place only if the value is exactly one document.
+    """
+    end = F.xxhash64(value)
+    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), end.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == end, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed VARIANT), ``kind``, ``typed`` and ``notice_kind``.
 
     ``typed`` marks statuses with an integer id.  Any other object with a notice
     member has its ``notice_kind``, also if it carries a text that can be relayed.
     """
-    parsed = lines.withColumn("doc", F.try_parse_json(F.col("value")))
+    parsed = lines.withColumn("doc", whole_document(F.col("value")))
     doc = F.col("doc")
     notice = F.lit(None).cast("string")
     for k in reversed(NOTICE_KINDS):
