@@ -6,7 +6,7 @@ job restarted with the same folders resumes where it stopped.  Sinks are
 either Spark's file sink (exactly-once through its own log) or
 ``foreachBatch`` writers that are exactly-once by their own commit log: each
 attempt at a batch writes a new folder ``batch_id=N/attempt=<id>``, then
-appends ``(batch_id, attempt)`` to ``commits``.  A batch replayed after a
+writes its name to ``commits/batch_id=N``, so no batch reads the commits of others.  A batch replayed after a
 failure is skipped when it already committed; an attempt that failed before
 committing stays where it is and readers ignore it.  Nothing is deleted.
 """
@@ -66,10 +66,9 @@ COMMITS = "batch_id long, attempt string"
 def batch_committed(spark: SparkSession, output: str, batch_id: int) -> bool:
     """Whether some attempt at ``batch_id`` already committed its rows to ``output``."""
     try:
-        log = spark.read.schema(COMMITS).parquet(_commits(output))
-    except AnalysisException:
+        return not spark.read.schema("attempt string").parquet(f"{_commits(output)}/batch_id={batch_id}").isEmpty()
+    except AnalysisException:  # no such folder
         return False
-    return log.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
 
 
 def write_batch(df: DataFrame, output: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -79,9 +78,7 @@ def write_batch(df: DataFrame, output: str, batch_id: int, fmt: str = "parquet")
         return
     attempt = f"a{uuid.uuid4().hex}"
     df.write.format(fmt).save(f"{output}/batch_id={batch_id}/attempt={attempt}")
-    spark.createDataFrame([(batch_id, attempt)], COMMITS).write.mode("append").parquet(
-        _commits(output)
-    )
+    spark.createDataFrame([(attempt,)], "attempt string").write.mode("append").parquet(f"{_commits(output)}/batch_id={batch_id}")
 
 
 def start_append(
