@@ -152,6 +152,14 @@ def test_edited_copies_of_test_items_are_found(spark, docs):
     assert decontamination.drop_leaked_documents(texts, benchmark).count() == texts.count() - 2
 
 
+def test_edited_copies_in_many_documents_are_found(spark):
+    item = [f"word{i}" for i in range(40)]
+    edited = " ".join("new" if i % 4 == 3 else word for i, word in enumerate(item))
+    texts = spark.createDataFrame([(i, f"start{i} {edited} end{i}") for i in range(30)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], SCHEMAS["benchmark"])
+    assert sorted((r.doc_id, r.score) for r in decontamination.find_leaks(texts, benchmark).collect()) == [(i, 0.525) for i in range(30)]
+
+
 def test_url_rules_equal_every_rule_compared(spark):
     assert_same_rows(url_rules.crawl_verdicts_query(spark, sf_dir("odd")), sf_dir("odd"), url_rules.CRAWL_VERDICTS_SQL)
 

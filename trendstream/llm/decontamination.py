@@ -1,6 +1,6 @@
 """Find test items inside training documents, edited copies included.
 
-Rare word n-grams of the items are looked up in every document.  Where seeds
+All word n-grams of the items are looked up in every document.  Where seeds
 agree on a place, a Smith-Waterman alignment of words scores the copy.
 """
 
@@ -46,28 +46,19 @@ def codes_of(text: bytes) -> np.ndarray:
     return word_codes(text.decode().lower().encode().translate(None, PUNCTUATION).split())
 
 
-def with_seeds(ids: list[int], words: list[np.ndarray], keep: dict[int, int] | None = None) -> Items:
-    """``Items`` with the n-grams as seeds; with their document counts in ``keep``, only the rare ones.
+def with_seeds(ids: list[int], words: list[np.ndarray]) -> Items:
+    """``Items`` with all their n-grams as seeds, however many documents hold them.
 
-    Rare is relative to the item: at most ten times its median n-gram, so an
-    item copied into very many documents keeps its seeds.
+    A copy in many documents makes its own n-grams frequent, so frequent ones are needed too.
     """
-    seeds, item, place = [], [], []
-    for i, codes in enumerate(words):
-        grams = shingle_codes(codes, SEED_WORDS)
-        at = np.arange(len(grams))
-        if keep is not None and len(grams):
-            seen = np.array([keep.get(int(g), 0) for g in grams])
-            at = at[seen <= 10 * max(1, np.median(seen))]
-        seeds.append(grams[at])
-        item.append(np.full(len(at), i))
-        place.append(at)
-    empty = [np.zeros(0, np.uint64)]
-    codes, items, places = np.concatenate(seeds or empty), np.concatenate(item or empty), np.concatenate(place or empty)
+    grams = [shingle_codes(codes, SEED_WORDS) for codes in words]
+    codes = np.concatenate(grams)
+    items = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+    places = np.concatenate([np.arange(len(g)) for g in grams])
     order = np.argsort(codes, kind="stable")
     table = np.zeros(1 << TABLE_BITS, bool)
     table[codes >> np.uint64(64 - TABLE_BITS)] = True
-    return Items(ids, words, codes[order], items[order].astype(np.int64), places[order].astype(np.int64), table)
+    return Items(ids, words, codes[order], items[order], places[order], table)
 
 
 def seed_hits(codes: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
@@ -124,8 +115,11 @@ def copies_in(texts: list[bytes], items: Items) -> list[tuple[int, int, float, i
                 best[item] = max(best.get(item, (0, 0)), (hits, -band))
         for item, (_, band) in best.items():
             start = max(0, (-band - 1) * BAND)
-            found.append((number, item, start))
-            passages.append(codes[start : (-band + 3) * BAND + len(items.words[item])])
+            passage = codes[start : (-band + 3) * BAND + len(items.words[item])]
+            # No alignment scores more than the item's words that the passage has.
+            if np.isin(items.words[item], passage).sum() >= MIN_SCORE * len(items.words[item]):
+                found.append((number, item, start))
+                passages.append(passage)
     out = []
     for start in range(0, len(found), 256):
         part = found[start : start + 256]
@@ -136,23 +130,8 @@ def copies_in(texts: list[bytes], items: Items) -> list[tuple[int, int, float, i
     return out
 
 
-def rare_seeds(docs: DataFrame, items: Items) -> Items:
-    """``items`` with the seeds that are rare over all documents."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(items.seeds), np.int64)
-        for batch in batches:
-            for text in texts_of(batch.column("text")):
-                seen[np.unique(seed_hits(codes_of(text), items)[1])] += 1
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(seen[at], pa.int64())], ["seed", "n"])
-
-    counts = docs.select("text").mapInArrow(counted, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect()
-    return with_seeds(items.ids, items.words, {int(items.seeds[seed]): n for seed, n in counts})
-
-
-def item_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
-    """The test items that have words, in blocks, with their rare seeds."""
+def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
+    """The test items that have words, in blocks, with their seeds."""
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     count = items.count()
     blocks = -(-count // ITEMS_PER_BLOCK)
@@ -161,7 +140,7 @@ def item_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
         rows = numbered.where(F.floor(F.col("number") / ITEMS_PER_BLOCK) == block).select("item_id", "text").collect()
         coded = [(item, codes) for item, text in sorted(rows, key=lambda r: (r[0] is None, r)) if len(codes := codes_of(text.encode()))]
         if coded:
-            yield rare_seeds(docs, with_seeds([i for i, _ in coded], [c for _, c in coded]))
+            yield with_seeds([i for i, _ in coded], [c for _, c in coded])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -174,7 +153,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     names = ["doc_id", "item_id", "score", "first_word"]
     kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64()]
     found = docs.sparkSession.createDataFrame([], LEAKS)
-    for items in item_blocks(docs, benchmark):
+    for items in item_blocks(benchmark):
 
         def leaks(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -189,7 +168,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no copy of a test item."""
-    for items in item_blocks(docs, benchmark):
+    for items in item_blocks(benchmark):
 
         def clean(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
