@@ -160,6 +160,15 @@ def test_edited_copies_in_many_documents_are_found(spark):
     assert sorted((r.doc_id, r.score) for r in decontamination.find_leaks(texts, benchmark).collect()) == [(i, 0.525) for i in range(30)]
 
 
+def test_edited_copy_beside_a_short_quote_is_found(spark):
+    item = [f"word{i}" for i in range(40)]
+    edited = ["new" if i % 4 == 3 else word for i, word in enumerate(item)]
+    text = " ".join([*item[:15], *(f"other{i}" for i in range(200)), *edited])
+    texts = spark.createDataFrame([(1, text), (2, " ".join(item[:15]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], SCHEMAS["benchmark"])
+    assert [(r.doc_id, r.score) for r in decontamination.find_leaks(texts, benchmark).collect()] == [(1, 0.525)]
+
+
 def test_url_rules_equal_every_rule_compared(spark):
     assert_same_rows(url_rules.crawl_verdicts_query(spark, sf_dir("odd")), sf_dir("odd"), url_rules.CRAWL_VERDICTS_SQL)
 

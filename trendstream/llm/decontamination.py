@@ -25,6 +25,7 @@ MIN_SCORE = 0.4
 ITEMS_PER_BLOCK = 5000
 SEEDS_FOR_COPY = 2
 BAND = 16
+APART = 1 << 40
 TABLE_BITS = 20
 PUNCTUATION = b".,;:!?\"'()"
 LEAKS = "doc_id long, item_id long, score double, first_word long"
@@ -93,41 +94,47 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
     return best
 
 
+def places_of_items(codes: np.ndarray, items: Items) -> Iterator[tuple[int, int, int]]:
+    """(item, start, end) of every passage of the document where enough seeds of an item agree on a place.
+
+    Seeds agree when the item would start within the same band of words.
+    Neighbouring bands make one passage.
+    """
+    at, first = seed_hits(codes, items)
+    if not len(at):
+        return
+    count = np.searchsorted(items.seeds, items.seeds[first], "right") - first
+    seed = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+    # Items' bands lie far apart in one row of numbers.
+    band = items.item[seed] * APART + APART // 2 + (np.repeat(at, count) - items.place[seed]) // BAND
+    bands, hits = np.unique(np.concatenate([band - 1, band]), return_counts=True)
+    sizes = np.array([len(items.words[i]) for i in (bands // APART).tolist()])
+    bands = bands[hits >= np.clip(sizes - SEED_WORDS + 1, 1, SEEDS_FOR_COPY)]
+    for run in np.split(bands, np.flatnonzero(np.diff(bands) > 1) + 1) if len(bands) else []:
+        item, low, high = int(run[0] // APART), int(run[0] % APART) - APART // 2, int(run[-1] % APART) - APART // 2
+        yield item, max(0, (low - 1) * BAND), (high + 3) * BAND + len(items.words[item])
+
+
 def copies_in(texts: list[bytes], items: Items) -> list[tuple[int, int, float, int]]:
-    """(text, item, score, first word) of every copy of an item in the texts."""
+    """(text, item, score, first word) of the best copy of each item in each text."""
     found: list[tuple[int, int, int]] = []
     passages = []
     for number, text in enumerate(texts):
         codes = codes_of(text)
-        at, seed = seed_hits(codes, items)
-        lines: dict[tuple[int, int], int] = {}
-        for place, first in zip(at.tolist(), seed.tolist()):
-            code = items.seeds[first]
-            while first < len(items.seeds) and items.seeds[first] == code:
-                item = int(items.item[first])
-                band = (place - int(items.place[first])) // BAND
-                for near in (band - 1, band):
-                    lines[item, near] = lines.get((item, near), 0) + 1
-                first += 1
-        best: dict[int, tuple[int, int]] = {}
-        for (item, band), hits in lines.items():
-            if hits >= min(SEEDS_FOR_COPY, max(1, len(items.words[item]) - SEED_WORDS + 1)):
-                best[item] = max(best.get(item, (0, 0)), (hits, -band))
-        for item, (_, band) in best.items():
-            start = max(0, (-band - 1) * BAND)
-            passage = codes[start : (-band + 3) * BAND + len(items.words[item])]
+        for item, start, end in places_of_items(codes, items):
             # No alignment scores more than the item's words that the passage has.
-            if np.isin(items.words[item], passage).sum() >= MIN_SCORE * len(items.words[item]):
+            if np.isin(items.words[item], codes[start:end]).sum() >= MIN_SCORE * len(items.words[item]):
                 found.append((number, item, start))
-                passages.append(passage)
-    out = []
+                passages.append(codes[start:end])
+    best: dict[tuple[int, int], tuple[float, int]] = {}
+    by_length = sorted(range(len(found)), key=lambda i: len(passages[i]))
     for start in range(0, len(found), 256):
-        part = found[start : start + 256]
-        scores = align(passages[start : start + 256], [items.words[i] for _, i, _ in part])
-        for (number, item, first), score in zip(part, scores.tolist()):
+        part = by_length[start : start + 256]
+        scores = align([passages[i] for i in part], [items.words[found[i][1]] for i in part])
+        for (number, item, first), score in zip((found[i] for i in part), scores.tolist()):
             if score >= MIN_SCORE * len(items.words[item]):
-                out.append((number, item, score / len(items.words[item]), first))
-    return out
+                best[number, item] = max(best.get((number, item), (0.0, 0)), (score / len(items.words[item]), -first))
+    return [(number, item, score, -first) for (number, item), (score, first) in best.items()]
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
