@@ -63,9 +63,22 @@ def test_near_copies_equal_brute_force(docs):
                     label[a] = min(label[a], label[b])
         if all(label[label[d]] == label[d] for d in label):
             break
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.link_documents(docs).collect()}
+    links = {a: sum(a != b and bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) for b in sets) for a in sets}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in near_copies.link_documents(docs).collect()}
     assert got.pop(None)[1] is None
-    assert got == {doc: (len(sets[doc]), label[doc]) for doc in sets}
+    assert got == {doc: (len(sets[doc]), label[doc], links[doc]) for doc in sets}
+
+
+def test_all_links_of_a_large_group_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SETS_PER_BLOCK", 8)
+    # Each text has two words of its own, so only those with near numbers link directly.
+    texts = [" ".join(f"new{i}" if at in (i, i + 40) else f"word{at}" for at in range(120)) for i in range(36)]
+    texts += texts[:5]
+    sets = [{tuple(text.split()[i : i + 5]) for i in range(116)} for text in texts]
+    want = {a: sum(a != b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) for b in range(len(sets))) for a in range(len(sets))}
+    got = near_copies.link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+    assert {r.doc_id: r.n_links for r in got} == want
 
 
 def test_repeated_passages_equal_brute_force(docs):

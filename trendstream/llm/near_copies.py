@@ -8,6 +8,9 @@ first few, so each document enters the regions of those.  Then by a pivot: the
 document of a region that carries the fewest shingles ahead of the region's
 own.  Everything near the pivot is linked through it; only documents in the
 window where the triangle inequality allows another link meet again.
+
+That gives the groups.  No link leaves a group, so all links are found by
+comparing every two different sets of each group.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ COMMON = 64
 COMMON_LIST = 1 << 20
 DOCS_PER_SLICE = 2000
 DOCS_PER_BUCKET = 10_000
+# Larger groups are compared in blocks of about so many sets, two blocks to a task.
+SETS_PER_BLOCK = 500
 REGIONS = "shingle long, doc_id long, size long, place long, pivot_place long, pivot_size long, pivot_id long"
 
 
@@ -211,13 +216,90 @@ def shared_counts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id.
+    """One row per document: doc_id, n_shingles, component_id, n_links.
 
     Documents link when their shingle sets share at least ``percent`` of their
-    union; ``component_id`` is the smallest doc_id that links lead to.  Without
-    words a document has no shingles and its own component.  Repeated rows each
-    give a row; a doc_id should have one text.  Rows with a null doc_id get a null
-    component.  Other columns are ignored.
+    union; ``component_id`` is the smallest doc_id that links lead to, and
+    ``n_links`` the number of other doc_ids that the document links to itself.
+    Without words a document has no shingles, no links and its own component.
+    Repeated rows each give a row; a doc_id should have one text.  Rows with a
+    null doc_id get a null component and no links.  Other columns are ignored.
+    """
+    signed, groups = similar_groups(docs, percent)
+    groups = groups.checkpoint()
+    links = links_between_sets(docs, groups, percent)
+    found = groups.join(links, "node", "left").select("digest", "component", (F.col("members") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+    linked = (F.col("size") > 0) & F.col("doc_id").isNotNull()
+    return signed.join(found, "digest", "left").select(
+        *component_columns(), F.when(linked, F.col("links")).otherwise(0).alias("n_links")
+    )
+
+
+def component_columns() -> list[Column]:
+    """doc_id, n_shingles and component_id of signed documents with their groups."""
+    component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc_id"))
+    return [F.col("doc_id"), F.col("size").alias("n_shingles"), component.alias("component_id")]
+
+
+def links_between_sets(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """How many documents with other, similar sets each ``node`` of ``groups`` links to: (node, links).
+
+    Small groups are dealt to tasks whole.  The sets of a large one are dealt to
+    blocks, and every two blocks meet, so no task holds more of it than that.
+    """
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    blocks = F.ceil(F.col("sets") / SETS_PER_BLOCK).cast("int")
+    nodes = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "members", blocks.alias("blocks")).checkpoint()
+    texts = rows_with(docs.select("doc_id", "text"), nodes, "doc_id", "inner")
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    met = texts.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    # Small groups are counted together; every two blocks of a large one by themselves.
+    deal = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(1 + nodes.count() // SETS_PER_BLOCK))).otherwise(F.xxhash64("component", "low", "high"))
+
+    def counted(part: pa.Table) -> pa.Table:
+        columns = {name: part.column(name).to_numpy() for name in ("doc_id", "component", "members", "block", "low", "high")}
+        texts = part.column("text").combine_chunks()
+        out = []
+        for _, at in split_by(columns["component"]):
+            # Repeated rows of a document count once.
+            at = at[np.unique(columns["doc_id"][at], return_index=True)[1]]
+            ids, members, block = (columns[name][at] for name in ("doc_id", "members", "block"))
+            sets = [shingle_set(t) for t in texts_of(texts.take(pa.array(at)))]
+            low, high = columns["low"][at[0]], columns["high"][at[0]]
+            out.append((ids, linked_members(sets, members, block if low != high else None, percent)))
+        ids, links = map(np.concatenate, zip(*out))
+        return pa.table({"node": pa.array(ids, pa.int64()), "links": pa.array(links, pa.int64())})
+
+    dealt = met.select("doc_id", "component", "members", "block", "low", "high", "text", deal.alias("deal"))
+    return dealt.groupBy("deal", "low", "high").applyInArrow(counted, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def linked_members(sets: list[np.ndarray], members: np.ndarray, block: np.ndarray | None, percent: int) -> np.ndarray:
+    """For each set, the ``members`` of the similar ones added up; with ``block``, only of those in another block."""
+    sizes = np.array([len(s) for s in sets])
+    _, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A bit for each shingle that several sets have.
+    place = np.where(count > 1, np.cumsum(count > 1), 0)
+    bits = np.zeros((len(sets), 1 + int(place.max()) // 64), np.uint64)
+    for row, own in zip(bits, np.split(place[code], np.cumsum(sizes)[:-1])):
+        held = np.zeros(64 * len(row), bool)
+        held[own] = True
+        held[0] = False
+        row[:] = np.packbits(held).view(np.uint64)
+    links = np.zeros(len(sets), np.int64)
+    for i, row in enumerate(bits):
+        shared = np.bitwise_count(bits & row).sum(1, dtype=np.int64)
+        similar = shared * (100 + percent) >= (sizes + sizes[i]) * percent
+        similar &= block != block[i] if block is not None else np.arange(len(sets)) != i
+        links[i] = members[similar].sum()
+    return links
+
+
+def similar_groups(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' signatures, and each distinct set's digest, node, members and component.
+
+    ``node`` is the smallest doc_id of the set's ``members`` documents.
     """
     named = docs.where("doc_id is not null").select("doc_id", "text")
     buckets = 1 + named.count() // DOCS_PER_BUCKET
@@ -225,7 +307,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     signed = stored(signatures(docs, shingles_in), "signatures")
     usable = signed.where("size > 0 and doc_id is not null")
     # Equal sets lie in the same regions; their smallest doc_id stands for them from here on.
-    classes = usable.groupBy("digest").agg(F.min("doc_id").alias("node")).checkpoint()
+    classes = usable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count_distinct("doc_id").alias("members")).checkpoint()
     regions = rare_regions(named, shingles_in, buckets).unionByName(common_regions(usable))
     regions = regions.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").where("doc_id != pivot_id").distinct()
     regions = stored(regions, "regions")
@@ -241,10 +323,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         more = shared_counts(others, docs).where(linked).select("a", "b").checkpoint()
         if not more.isEmpty():
             labels = component_labels(links.unionByName(more))
-    groups = classes.select("digest", "node").join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("component"))
-    return signed.join(groups, "digest", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")
-    )
+    return signed, classes.join(labels, "node", "left").select("digest", "node", "members", F.coalesce("label", "node").alias("component"))
 
 
 def open_pairs(regions: DataFrame, measured: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
@@ -270,7 +349,8 @@ def open_pairs(regions: DataFrame, measured: DataFrame, labels: DataFrame, perce
 
 def keep_first_of_groups(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is the smallest of its group; rows without a doc_id stay."""
-    copies = link_documents(docs).where("doc_id > component_id").select("doc_id").distinct().checkpoint()
+    signed, groups = similar_groups(docs, PERCENT)
+    copies = signed.join(groups, "digest", "left").select(*component_columns()).where("doc_id > component_id").select("doc_id").distinct().checkpoint()
     return rows_with(docs, copies, "doc_id", "left_anti").select(*docs.columns)
 
 
