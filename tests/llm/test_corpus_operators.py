@@ -139,6 +139,15 @@ def test_shards_are_even_and_hold_copies_together(docs):
     assert max(map(len, sizes)) - min(map(len, sizes)) <= 1 and sum(map(len, sizes)) == docs.count()
 
 
+def test_pairs_stay_together_beside_a_group_larger_than_a_shard(spark):
+    texts = ["large"] * 2800 + [f"pair {i // 2}" for i in range(800)] + [f"single {i}" for i in range(4400)]
+    got = shards.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).where("copies = 2").collect()
+    where: dict[str, set[int]] = {}
+    for r in got:
+        where.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert len(where) == 400 and sum(len(s) > 1 for s in where.values()) <= 4
+
+
 def test_base_scores_equal_brute_force(docs):
     got = [r for r in subword_scores.score_documents(docs, os.path.join(VOCABULARIES, subword_scores.VOCABULARY)).collect() if r.doc_id is not None]
     texts = by_id(docs)

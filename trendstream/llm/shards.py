@@ -22,7 +22,7 @@ def chance(*cols: Column | str) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
-def per_shard(values: list[float], shard: Column) -> Column:
+def per_shard(values: list[float] | list[bool], shard: Column) -> Column:
     """The entry of ``values`` for ``shard``."""
     return F.element_at(F.array(*[F.lit(v) for v in values]), shard.cast("int") + 1)
 
@@ -31,14 +31,16 @@ def propagate(linked: DataFrame, shards: int, room: int, rounds: int) -> DataFra
     """Move rows (id, group, shard) towards the shard holding most of their group.
 
     A shard takes in at most what ``room`` rows leave free, by expectation:
-    when more want to come, a hash decides who may.  Small groups move whole; a
-    group larger than a tenth of a shard moves row by row, as far as it fits.
+    when more want to come, a hash decides who may.  That fills the shard, so small
+    groups that it turned away turn to the next best of theirs.  Small groups move
+    whole; a group larger than a tenth of a shard moves row by row, as far as it fits.
     """
+    full = [False] * shards
     for turn in range(rounds):
         cells = linked.groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n"))
-        goals = cells.groupBy("group").agg(
-            F.max_by("shard", F.struct("n", F.xxhash64("group", "shard"))).alias("goal"), F.sum("n").alias("members")
-        )
+        fullest, large = F.struct("n", F.xxhash64("group", "shard")), F.sum("n") * 10 > room
+        with_room = F.max_by("shard", F.struct(~per_shard(full, F.col("shard")), fullest))
+        goals = cells.groupBy("group").agg(F.when(large, F.max_by("shard", fullest)).otherwise(with_room).alias("goal"), F.sum("n").alias("members"))
         wishes = cells.join(goals, "group")
         moving = F.when(F.col("shard") != F.col("goal"), F.col("n")).otherwise(0)
         load, wanted = [0] * shards, [0] * shards
@@ -49,6 +51,7 @@ def propagate(linked: DataFrame, shards: int, room: int, rounds: int) -> DataFra
         if not sum(wanted):
             break
         share = [min(1.0, max(0, room - load[s]) / wanted[s]) if wanted[s] else 0.0 for s in range(shards)]
+        full = [full[s] or share[s] < 1 and wanted[s] > 0 for s in range(shards)]
         drawn = F.when(F.col("members") * 10 > room, chance("doc_id", F.lit(turn))).otherwise(chance("group", F.lit(turn)))
         goes = (F.col("shard") != F.col("goal")) & (drawn < per_shard(share, F.col("goal")))
         linked = linked.join(goals, "group").select("doc_id", "group", F.when(goes, F.col("goal")).otherwise(F.col("shard")).alias("shard"), *linked.columns[3:])
