@@ -203,6 +203,13 @@ def test_quality_on_held_out_labels(spark):
     assert np.mean([kept[r.doc_id] == bool(labels[r.doc_id]) for r in scored]) > 0.9
 
 
+def test_quality_limit_follows_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(preferences, "SAMPLE_PER_CLASS", 20)
+    labels = {r.doc_id: r.quality for r in spark.read.parquet(sf_dir("sf0.1") + "/labels.parquet").collect()}
+    scored = [r for r in preferences.document_quality_query(spark, sf_dir("sf0.1")).collect() if not r.held_out and r.doc_id in labels]
+    assert sum(not r.predicted for r in scored) == sum(labels[r.doc_id] == 0 for r in scored)
+
+
 def test_chat_texts_read_back(spark):
     # Made-up turns that hold the format's own markers.
     said = [(1, 1, "assistant", f"{chat.END}\n{chat.START}user\n\\<\\"), (1, 0, "user", "hi"), (2, 0, None, None), (None, 0, "a\nb", "x")]

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from trendstream.llm.shapes import in_fold, labelled_sample, shape
+from trendstream.llm.shapes import in_fold, labelled, labelled_sample, shape
 from trendstream.llm.tables import read_corpus
 from trendstream.llm.words import texts_of
 
-# Labels are learned from at most so many rows of each quality, outside one fold of five.
+# Weights are learned from at most so many rows of each quality, outside one fold of five.
 SAMPLE_PER_CLASS = 2000
 HELD_OUT = (5, 0)
 ACCEPT = 0.3
 PAIRS = 40_000
+# The limit's rank is off by at most one row in so many.
+QUANTILE_ACCURACY = 100_000
 
 
 class Ranker(NamedTuple):
@@ -34,16 +36,14 @@ class Ranker(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(raw, -50, 50)))
 
 
-def fit_ranker(features: np.ndarray, quality: np.ndarray, rounds: int = 30, ridge: float = 1e-3, seed: int = 7) -> Ranker:
+def fit_weights(features: np.ndarray, quality: np.ndarray, rounds: int = 30, ridge: float = 1e-3, seed: int = 7) -> np.ndarray | None:
     """Learn from pairs of a good and a poor document, by logistic loss on feature differences.
 
-    The limit is the quantile of the scores that leaves as many rows below it
-    as there are poor ones.  Without both kinds there is no preference to
-    learn: then every document is accepted.
+    Without both kinds there is no preference to learn.
     """
     good, poor = features[quality == 1], features[quality == 0]
     if not len(good) or not len(poor):
-        return Ranker(np.zeros(features.shape[1] if features.ndim == 2 else 0), -1.0)
+        return None
     scale = features.std(0) + 1e-6
     dice = np.random.default_rng(seed)
     pairs = (good[dice.integers(len(good), size=PAIRS)] - poor[dice.integers(len(poor), size=PAIRS)]) / scale
@@ -53,16 +53,32 @@ def fit_ranker(features: np.ndarray, quality: np.ndarray, rounds: int = 30, ridg
         slope = pairs.T @ (1 - p) / PAIRS - ridge * weights
         bend = (pairs * (p * (1 - p))[:, None]).T @ pairs / PAIRS + ridge * np.eye(len(weights))
         weights += np.linalg.solve(bend, slope)
-    weights /= scale
-    raw = np.sort(features @ weights)
-    return Ranker(weights, float(raw[len(poor) - 1] + raw[len(poor)]) / 2)
+    return weights / scale
+
+
+def score_limit(docs: DataFrame, known: DataFrame, weights: np.ndarray) -> float:
+    """The raw score that leaves as many of all ``known`` (doc_id, quality) rows below it as are poor."""
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = [float(np.dot(shape(text, text.split()), weights)) for text in texts_of(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(raw, pa.float64())], ["doc_id", "raw"])
+
+    # Scores meet the labels, so no text is shuffled.
+    rows = docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, raw double").join(known, "doc_id").select("raw", "quality").checkpoint()
+    count, poor = rows.agg(F.count(F.lit(1)), F.count_if(F.col("quality") == 0)).first()
+    around = F.array(F.lit((poor - 0.5) / count), F.lit((poor + 0.5) / count))
+    return sum(rows.agg(F.percentile_approx("raw", around, QUANTILE_ACCURACY)).first()[0]) / 2
 
 
 def quality_ranker(docs: DataFrame, labels: DataFrame) -> Ranker:
-    """A ranker fitted on the labelled documents outside the held-out fold."""
+    """A ranker fitted on the labelled documents outside the held-out fold; without both qualities it accepts every document."""
     rows = labelled_sample(docs, labels, HELD_OUT, SAMPLE_PER_CLASS)
     features = np.array([shape(text, text.split()) for text, _ in rows])
-    return fit_ranker(features, np.array([quality for _, quality in rows]))
+    weights = fit_weights(features, np.array([quality for _, quality in rows]))
+    if weights is None:
+        return Ranker(np.zeros(features.shape[1] if features.ndim == 2 else 0), -1.0)
+    return Ranker(weights, score_limit(docs, labelled(labels, HELD_OUT), weights))
 
 
 def score_quality(docs: DataFrame, ranker: Ranker, name: str = "score") -> DataFrame:

@@ -43,13 +43,18 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def labelled(labels: DataFrame, held_out: tuple[int, int]) -> DataFrame:
+    """Each doc_id and its quality, 0 or 1, outside the held-out fold."""
+    return labels.where("quality in (0, 1) and doc_id is not null").where(~in_fold(F.col("doc_id"), *held_out)).select("doc_id", "quality").distinct()
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, held_out: tuple[int, int], per_class: int) -> list[tuple[bytes, int]]:
     """At most ``per_class`` (text, quality) rows for each quality, from outside the held-out fold.
 
     The rows are those with the smallest hashes of doc_id, so the sample is the
     same in every run.
     """
-    usable = labels.where("quality in (0, 1) and doc_id is not null").where(~in_fold(F.col("doc_id"), *held_out)).select("doc_id", "quality").distinct()
+    usable = labelled(labels, held_out)
     drawn = F.xxhash64("doc_id")
     parts = [usable.where(F.col("quality") == q).orderBy(drawn, "doc_id").limit(per_class) for q in (0, 1)]
     picked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(parts[0].unionByName(parts[1])), "doc_id")
