@@ -126,3 +126,18 @@ def heavy_hitters_per_window(
     ).select(key, "count", (F.col(slot) + F.col("_o")).alias("tick"))
     est = spread.groupBy("tick", key).agg(F.sum("count").cast("long").alias("est_count"))
     return top_n_per_group(est, ["tick"], key, "est_count", n).select("tick", "rank", key, "est_count")
+
+
+def heavy_hitters_per_group(df: DataFrame, group: str, key: str, n: int, eps: float) -> DataFrame:
+    """Approximate top ``n`` of each group and of all groups together: ``group, rank, key, est_count``.
+
+    The overall ranking (``group`` null) merges the groups' stored summaries,
+    so the rows are read once.  Errors add up to at most ``eps`` times the rows
+    of a group, and overall to ``eps`` times all rows.  Groups aren't null.
+    """
+    summaries = misra_gries(df.where(F.col(key).isNotNull()), key, eps, group=group)
+    merged = summaries.groupBy(group, key).agg(F.sum("count").alias("est_count")).checkpoint()
+    overall = merged.groupBy(key).agg(F.sum("est_count").alias("est_count"))
+    per_group = top_n_per_group(merged, [group], key, "est_count", n).select(group, "rank", key, "est_count")
+    nobody = F.lit(None).cast(df.schema[group].dataType).alias(group)
+    return per_group.unionByName(top_n(overall, key, "est_count", n).select(nobody, "rank", key, "est_count"))

@@ -138,21 +138,20 @@ def nth_last_age(
     tiebreak: str,
     n: int = 3,
     start: Column | None = None,
-    bucket_seconds: int = 60,
 ) -> DataFrame:
     """Whole seconds since the oldest of the key's last ``n`` marks, at each mark.
 
     Each row is a mark; per key, rows are ordered by ``(ts, tiebreak)``.  The
     reference mark is the one ``n - 1`` rows earlier (the row itself when
     ``n = 1``), or ``start`` when fewer exist; ``start`` defaults to the
-    earliest time.  Adds ``age_seconds INT``.  Rows are processed per
-    (key, ``bucket_seconds`` bucket), so a hot key spreads over many tasks.
+    earliest time.  Adds ``age_seconds INT``.  A hot key's rows spread over many
+    tasks, also when they all fall into one second.
     """
     if n < 1:
         raise ValueError(f"the number of marks tracked must be at least 1, got {n}")
     timed = df.where(F.col(ts).isNotNull())
     if start is None:
         start = timed.select(F.min(ts)).scalar()
-    marked = nth_previous(timed, [key], [ts, tiebreak], ts, n - 1, slot_of(F.col(ts), bucket_seconds), "_ref")
+    marked = nth_previous(timed, [key], [ts, tiebreak], ts, n - 1, "_ref")
     age = whole_seconds_between(F.col(ts), F.coalesce(F.col("_ref"), start))
     return marked.withColumn("age_seconds", age).drop("_ref")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.functions.timeops import slot_end, slot_of
-from trendstream.operators.sketches import heavy_hitters, heavy_hitters_per_window
+from trendstream.operators.sketches import heavy_hitters, heavy_hitters_per_group, heavy_hitters_per_window
 from trendstream.operators.windows import slots_for
 from trendstream.plans.common import counted_words
 from trendstream.sources.tables import read_table
@@ -27,6 +27,16 @@ def approx_top_words_query(spark: SparkSession, folder: str) -> DataFrame:
     return approx_top_words(read_table(spark, folder, "word_events"))
 
 
+def approx_top_words_per_source(events: DataFrame, n: int = 10, eps: float = 0.001) -> DataFrame:
+    """The ``n`` most frequent words of each source and, with a null source, of all: ``source, rank, word, est_count``."""
+    words = counted_words(events, time_col=None, skip_null_words=True, extra=["source"])
+    return heavy_hitters_per_group(words, "source", "word", n, eps)
+
+
+def approx_top_words_per_source_query(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_top_words_per_source(read_table(spark, folder, "word_events"))
+
+
 def approx_rolling_top_words(
     events: DataFrame, length_seconds: int = 9, slide_seconds: int = 3, n: int = 5, eps: float = 0.01
 ) -> DataFrame:

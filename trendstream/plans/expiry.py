@@ -54,6 +54,11 @@ def ttl_expirations_query(spark: SparkSession, folder: str) -> DataFrame:
     return expiry.expirations(_changes(spark, folder), PERIOD_MS, BUCKETS)
 
 
+def ttl_sessions_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each key stayed alive without a break, and what ended it."""
+    return expiry.sessions(_changes(spark, folder), PERIOD_MS, BUCKETS)
+
+
 def ttl_size_query(spark: SparkSession, folder: str) -> DataFrame:
     """Live keys every 15 s: ``at_ts, live_keys``."""
     return expiry.live_counts(_changes(spark, folder), PERIOD_MS, BUCKETS)
@@ -112,6 +117,21 @@ SELECT p.probe_id, p.key, v.change_id IS NOT NULL AS present, v.value
 FROM state_probes p LEFT JOIN v ON p.key = v.key AND v.valid_from <= p.at_ts AND p.at_ts < v.valid_to
 """
 
+TTL_SESSIONS_SQL = f"""
+WITH {_C}, y AS (
+  SELECT *, prev_op IS NOT DISTINCT FROM 'put' AND to_timestamp(((epoch_us(prev_ts) // 15000000) + 3) * 15) > ts AS live FROM x
+), z AS (
+  SELECT *, sum(CASE WHEN op = 'put' AND NOT live THEN 1 ELSE 0 END) OVER (PARTITION BY key ORDER BY ts, change_id) AS session
+  FROM y
+)
+SELECT arg_min(change_id, (ts, change_id)) AS change_id, key, min(ts) AS started_at,
+       coalesce(max(ts) FILTER (op = 'remove'), max(expires_at)) AS ended_at,
+       CASE WHEN bool_or(op = 'remove') THEN 'remove' ELSE 'expiry' END AS ended_by,
+       count(*) FILTER (op = 'put') AS puts,
+       arg_max(struct_pack(v := value), (ts, change_id)) FILTER (op = 'put').v AS value
+FROM z WHERE op = 'put' OR live GROUP BY key, session
+"""
+
 TTL_SIZE_SQL = f"""
 WITH {_C}, g AS (
   SELECT unnest(range((min(epoch_us(ts)) // 15000000), (max(epoch_us(ts)) // 15000000) + 4)) AS i FROM c

@@ -29,6 +29,7 @@ from trendstream.operators.windows import sliding_count
 from trendstream.sources.feed import (
     BROKEN,
     classify_lines,
+    deletion_audit,
     distinct_lines,
     status_records,
     status_text,
@@ -87,6 +88,11 @@ def feed_quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
     return quarantined(read_table(spark, folder, "feed_lines"))
 
 
+def deletion_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Statuses the feed asked to delete, and whether they had been relayed."""
+    return deletion_audit(read_table(spark, folder, "feed_lines"))
+
+
 def status_words(lines: DataFrame) -> DataFrame:
     """Every token occurrence of every status text: ``line_id, word``."""
     s = status_text(lines)
@@ -161,6 +167,16 @@ SELECT line_id, received_at, value FROM d
 WHERE NOT coalesce(CASE WHEN json_valid(value) THEN {_TYPED} OR {_NOTICE} END, false)
 """
 
+DELETION_AUDIT_SQL = f"""
+WITH {_LINES}, v AS (SELECT received_at, CASE WHEN json_valid(value) THEN value END AS value FROM d), asked AS (
+  SELECT CAST(value->>'$.delete.status.id' AS BIGINT) AS status_id, min(received_at) AS requested_at
+  FROM v WHERE json_type(value, '$.delete.status.id') IN ('BIGINT', 'UBIGINT') AND NOT coalesce({_TYPED}, false) GROUP BY 1
+), relayed AS (
+  SELECT CAST(value->>'$.id' AS BIGINT) AS status_id, min(received_at) AS relayed_at FROM v WHERE {_TYPED} GROUP BY 1
+)
+SELECT status_id, requested_at, relayed_at IS NOT NULL AS relayed, relayed_at FROM asked LEFT JOIN relayed USING (status_id)
+"""
+
 _TOKENS = f"""t AS (
   SELECT line_id, value->>'$.created_at' AS created_at,
          unnest(list_filter(regexp_split_to_array(value->>'$.text', {_SEP}), lambda x: x <> '')) AS word

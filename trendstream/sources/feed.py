@@ -14,12 +14,18 @@ A document followed by anything else is broken as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Top-level members that mark a control notice of the feed, in the order checked.
 NOTICE_KINDS = ("delete", "limit", "scrub_geo", "warning")
 
+# So many different hashes of deleted ids fit into a few MB on every executor.
+DELETED_MARKS = 1 << 20
+
 STATUS, NOTICE, BROKEN = "status", "notice", "broken"
 
 
@@ -31,6 +37,21 @@ def _json_type(doc: Column, path: str) -> Column:
     return F.schema_of_variant(_member(doc, path))
 
 
+@contextmanager
+def repeated_names(spark: SparkSession) -> Iterator[None]:
+    """Plan JSON parsing that accepts an object with a repeated member name; the last one counts.
+
+    Spark reads the setting when an expression is planned and keeps it there.
+    """
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per line_id; replayed lines are whole-row copies."""
     return lines.select("line_id", "received_at", "value").distinct()
@@ -54,7 +75,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``typed`` marks statuses with an integer id.  Any other object with a notice
     member has its ``notice_kind``, also if it carries a text that can be relayed.
     """
-    parsed = lines.withColumn("doc", whole_document(F.col("value")))
+    with repeated_names(lines.sparkSession):
+        parsed = lines.withColumn("doc", whole_document(F.col("value")))
     doc = F.col("doc")
     notice = F.lit(None).cast("string")
     for k in reversed(NOTICE_KINDS):
@@ -104,6 +126,30 @@ def status_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def deletion_audit(lines: DataFrame) -> DataFrame:
+    """What became of each status that a notice asked to delete: ``status_id, requested_at, relayed, relayed_at``.
+
+    A status may come before or after its notice.  Few statuses are ever
+    deleted, so those that can't match are dropped before the shuffle: only ids
+    whose hash some deleted id shares stay.  The hashes are at most DELETED_MARKS.
+    """
+    c = classify_lines(lines)
+    doc = F.col("doc")
+    named = _json_type(doc, "$.delete.status.id").isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    deleted = (
+        c.where(~F.col("typed") & named)
+        .groupBy(F.try_variant_get(doc, "$.delete.status.id", "bigint").alias("status_id"))
+        .agg(F.min("received_at").alias("requested_at"))
+    )
+    mark = F.pmod(F.xxhash64("status_id"), F.lit(DELETED_MARKS)).alias("mark")
+    statuses = c.where("typed").select(F.try_variant_get(doc, "$.id", "bigint").alias("status_id"), "received_at")
+    likely = statuses.withColumn("mark", mark).join(F.broadcast(deleted.select(mark).distinct()), "mark", "left_semi")
+    relayed = likely.groupBy("status_id").agg(F.min("received_at").alias("relayed_at"))
+    return deleted.join(relayed, "status_id", "left").select(
+        "status_id", "requested_at", F.col("relayed_at").isNotNull().alias("relayed"), "relayed_at"
+    )
+
+
 def status_texts_with_time(lines: DataFrame) -> DataFrame:
     """Statuses with their own time: ``line_id, created_at, text``; no parseable time, no row."""
     c = classify_lines(distinct_lines(lines))
