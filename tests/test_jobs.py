@@ -7,8 +7,9 @@ import tempfile
 import pytest
 
 from compare import normalize_rows, sf_dir
-from trendstream.plans import exclamation, expiry, feeds, ingest, rankings, rolling_top_words, word_counts
+from trendstream.plans import corrections, exclamation, expiry, feed_landing, feeds, ingest, rankings, rolling_top_words, word_counts
 from trendstream.session import build_session, checkpoint_root
+from trendstream.sources.tables import read_table
 
 
 def _out() -> str:
@@ -91,14 +92,42 @@ def test_ingest_rerun_changes_nothing(spark):
     ).distinct().count()
 
 
-def test_state_merge_job(spark):
+def test_state_merge_job_can_run_again(spark):
     out = _out()
-    expiry.main(["state", "local", "--input", sf_dir("sf0.001"), "--output", out])
-    state = spark.read.parquet(f"{out}/state")
-    assert state.select("key").distinct().count() == state.count()
+    args = ["state", "local", "--input", sf_dir("odd"), "--output", out]
+    want = normalize_rows(expiry.ttl_current_state_query(spark, sf_dir("odd")).collect())
+    for _ in range(2):
+        expiry.main(args)
+        assert normalize_rows(expiry.live_entries(expiry.state_table(spark, f"{out}/state")).collect()) == want
+    aside = expiry.set_aside_table(spark, f"{out}/set_aside").read()
+    assert normalize_rows(aside.collect()) == normalize_rows(expiry.ttl_set_aside_query(spark, sf_dir("odd")).collect())
 
 
-@pytest.mark.parametrize("job", ["word_count", "top_n", "feed_relay", "ttl_expirations", "multi_source_suffix"])
+def test_feed_landing_job_can_run_again(spark):
+    out = _out()
+    args = ["land", "local", "--input", sf_dir("odd"), "--output", out]
+    for _ in range(2):
+        feed_landing.main(args)
+        landed = feed_landing.status_table(spark, out).read()
+        assert normalize_rows(landed.collect()) == normalize_rows(feeds.status_ingest_query(spark, sf_dir("odd")).collect())
+
+
+def test_corrected_rankings_equal_those_of_all_rows(spark):
+    out = _out()
+    args = ["correct", "local", "--input", sf_dir("sf0.001"), "--output", out]
+    table = corrections.ranking_table(spark, f"{out}/rankings")
+    table.merge(corrections.published_rankings(read_table(spark, sf_dir("sf0.001"), "word_events")))
+    published = table.read()
+    for _ in range(2):  # the second run has nothing left to correct
+        corrections.main(args)
+        want = rolling_top_words.rolling_top_words_query(spark, sf_dir("sf0.001"))
+        assert normalize_rows(table.read().collect()) == normalize_rows(want.collect())
+        assert table.version() == 1
+    # Readers of the version before keep what they had.
+    assert published.exceptAll(table.read()).count() > 0
+
+
+@pytest.mark.parametrize("job", ["word_count", "top_n", "status_ingest", "ttl_current_state", "ttl_expirations", "multi_source_suffix"])
 def test_stream_command_line_runs_once_and_resumes(spark, job):
     from trendstream.streaming import run
 

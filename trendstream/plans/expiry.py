@@ -7,7 +7,8 @@ Run the state merge as a job::
 
     python -m trendstream.plans.expiry NAME local --input DIR --output OUT
 
-It sets invalid changes aside and writes the table of live entries.
+It sets invalid changes aside and merges the rest into the state table under
+``OUT/state``, which may hold the entries of earlier runs.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendstream.operators import expiry
-from trendstream.plans.common import run_job, write_table
+from trendstream.functions.timeops import floor_div, micros
+from trendstream.plans.common import run_job
+from trendstream.sources.keyed_tables import KeyedTable
 from trendstream.sources.tables import read_table
 
 TTL_SECONDS = 30
@@ -74,6 +78,42 @@ def ttl_current_state_query(spark: SparkSession, folder: str) -> DataFrame:
     return expiry.current_state(_changes(spark, folder), PERIOD_MS, BUCKETS)
 
 
+def state_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The map's state at ``path``: the last change of each key, removes too, until nothing older can be live."""
+    fields = "key string, value string, valid_from timestamp, expires_at timestamp, change_id long, removed boolean"
+    return KeyedTable(spark, path, fields, ["key"])
+
+
+def set_aside_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Changes that were not applied, once each."""
+    return KeyedTable(spark, path, "change_id long, key string, op string, value string, ts timestamp, reason string", ["change_id"])
+
+
+def merge_changes(table: KeyedTable, changes: DataFrame, version: int | None = None) -> None:
+    """Bring the state up to date with ``changes``, in whatever order they arrive.
+
+    A remove stays in the table as long as a put at its time would live: an
+    older put that arrives late is then out of date or expired anyway.  After
+    that, removes and expired entries are deleted.
+    """
+    valid, _ = expiry.split_changes(changes)
+    period = PERIOD_MS * 1000
+    expires_at = F.timestamp_micros((floor_div(micros(F.col("ts")), period) + BUCKETS) * F.lit(period))
+    entries = valid.select(
+        "key", "value", F.col("ts").alias("valid_from"), expires_at.alias("expires_at"), "change_id", (F.col("op") == "remove").alias("removed")
+    )
+    latest = entries.groupBy("key").agg(F.max(F.struct("valid_from", "change_id", "value", "expires_at", "removed")).alias("e"))
+    newest = valid.agg(F.max("ts")).first()[0]
+    table.merge(latest.select("key", "e.*"), ["valid_from", "change_id"], F.col("expires_at") > F.lit(newest), version)
+
+
+def live_entries(table: KeyedTable) -> DataFrame:
+    """The live entries of a state table as of its newest change: ``key, value, valid_from, expires_at``."""
+    rows = table.read()
+    now = rows.select(F.max("valid_from")).scalar()
+    return rows.where(~F.col("removed") & (F.col("expires_at") > now)).select("key", "value", "valid_from", "expires_at")
+
+
 _C = """c AS (
   SELECT DISTINCT change_id, key, op, value, ts FROM kv_changes WHERE key IS NOT NULL AND op IN ('put', 'remove')
 ), x AS (
@@ -157,9 +197,8 @@ FROM kv_changes WHERE key IS NULL OR op IS NULL OR op NOT IN ('put', 'remove')
 def main(argv: Sequence[str] | None = None) -> None:
     def body(spark: SparkSession, args: argparse.Namespace) -> None:
         changes = read_table(spark, args.input, "kv_changes")
-        _, set_aside = expiry.split_changes(changes)
-        write_table(set_aside, f"{args.output}/set_aside")
-        write_table(expiry.current_state(changes, PERIOD_MS, BUCKETS), f"{args.output}/state")
+        set_aside_table(spark, f"{args.output}/set_aside").merge(expiry.split_changes(changes)[1])
+        merge_changes(state_table(spark, f"{args.output}/state"), changes)
 
     run_job(argv, "Merge the change log of the expiring map into its live entries", body)
 

@@ -107,23 +107,23 @@ def status_text(lines: DataFrame) -> DataFrame:
     )
 
 
-def status_records(lines: DataFrame) -> DataFrame:
-    """Typed statuses, one row per line holding a status with an integer id.
-
-    Columns: ``status_id, created_at, user_id, screen_name, lang, text, line_id``;
-    missing members give null.
-    """
-    c = classify_lines(lines)
+def record_fields() -> list[Column]:
+    """The columns of a typed status, from a classified line; missing members give null."""
     doc = F.col("doc")
-    return c.where("typed").select(
+    return [
         F.try_variant_get(doc, "$.id", "bigint").alias("status_id"),
         F.try_variant_get(doc, "$.created_at", "string").try_cast("timestamp").alias("created_at"),
         F.try_variant_get(doc, "$.user.id", "bigint").alias("user_id"),
         F.try_variant_get(doc, "$.user.screen_name", "string").alias("screen_name"),
         F.try_variant_get(doc, "$.lang", "string").alias("lang"),
         F.try_variant_get(doc, "$.text", "string").alias("text"),
-        "line_id",
-    )
+        F.col("line_id"),
+    ]
+
+
+def status_records(lines: DataFrame) -> DataFrame:
+    """Typed statuses, one row per line holding a status with an integer id."""
+    return classify_lines(lines).where("typed").select(*record_fields())
 
 
 def deletion_audit(lines: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendstream.functions.text import append_suffix
+from trendstream.plans.feed_landing import land_lines, status_table
 from trendstream.plans.ingest import COLUMNS, quarantine_reason
-from trendstream.sources.feed import BROKEN, STATUS, classify_lines, status_records
-from trendstream.streaming.runner import Trigger, read_batches, start_append, start_batches, write_batch
+from trendstream.sources.feed import BROKEN, STATUS, classify_lines
+from trendstream.streaming.runner import Trigger, read_batches, start_append, start_batches, with_watermark, write_batch
 
 
 def stream_word_events_ingest(
@@ -28,7 +29,7 @@ def stream_word_events_ingest(
     Two queries over the same source, each with its own checkpoint: the
     landed table (file sink, partitioned by ``event_hour``) and the quarantine.
     """
-    rows = events.select(*COLUMNS).withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(["event_id"])
+    rows = with_watermark(events.select(*COLUMNS), "ingest_ts", delay).dropDuplicatesWithinWatermark(["event_id"])
     tagged = rows.withColumn("reason", quarantine_reason())
     landed = tagged.where(F.col("reason").isNull()).drop("reason").withColumn(
         "event_hour", F.date_format("event_ts", "yyyy-MM-dd-HH")
@@ -40,30 +41,20 @@ def stream_word_events_ingest(
     ]
 
 
-def _feed_batches(output: str, with_status_records: bool):
+def _relay_batches(output: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         c = classify_lines(batch).persist()
         try:
-            doc = F.col("doc")
-            statuses = c.where(F.col("kind") == STATUS)
-            texts = statuses.select("line_id", "received_at", F.try_variant_get(doc, "$.text", "string").alias("text"))
+            texts = c.where(F.col("kind") == STATUS).select(
+                "line_id", "received_at", F.try_variant_get("doc", "$.text", "string").alias("text")
+            )
             write_batch(texts, f"{output}/statuses", batch_id)
             write_batch(texts.select("text"), f"{output}/printed", batch_id, fmt="text")
             broken = c.where(F.col("kind") == BROKEN).count()
             counted = batch.sparkSession.createDataFrame([(broken,)], "broken_lines long")
             write_batch(counted, f"{output}/metrics", batch_id)
-            if with_status_records:
-                write_batch(status_records(batch), f"{output}/records", batch_id)
-                notices = c.where(F.col("notice_kind").isNotNull()).select(
-                    "line_id", "received_at", F.col("notice_kind").alias("kind")
-                )
-                write_batch(notices, f"{output}/notices", batch_id)
-                other = c.where(~F.col("typed") & F.col("notice_kind").isNull())
-                write_batch(other.select("line_id", "received_at", "value"), f"{output}/quarantine", batch_id)
         finally:
             c.unpersist()
-            batch.unpersist()
 
     return handle
 
@@ -76,28 +67,30 @@ def stream_feed_relay(
     Writes ``statuses`` (the forwarded rows), ``printed`` (one text per line)
     and ``metrics`` (broken lines per batch) under ``output``.
     """
-    rows = lines.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["line_id"])
-    return start_batches(rows, _feed_batches(output, False), checkpoint, "append", trigger, "feed_relay")
+    rows = with_watermark(lines, "received_at", delay).dropDuplicatesWithinWatermark(["line_id"])
+    return start_batches(rows, _relay_batches(output), checkpoint, "append", trigger, "feed_relay")
 
 
 def relayed_statuses(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, f"{output}/statuses").drop("batch_id")
 
 
-def stream_status_ingest(
-    lines: DataFrame, output: str, checkpoint: str, trigger: Trigger | None = None, delay: str = "10 minutes"
-) -> StreamingQuery:
-    """Typed statuses, notices and quarantined lines landed per batch; statuses merge by id on read."""
-    rows = lines.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["line_id"])
-    return start_batches(rows, _feed_batches(output, True), checkpoint, "append", trigger, "status_ingest")
+def stream_status_ingest(lines: DataFrame, output: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+    """Typed statuses upserted by id with each batch, notices and broken lines set aside.
+
+    The tables hold a line once however often and late it comes, so the stream
+    keeps no state of its own.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        land_lines(batch, output, batch_id)
+
+    return start_batches(lines, handle, checkpoint, "append", trigger, "status_ingest")
 
 
 def current_statuses(spark: SparkSession, output: str) -> DataFrame:
     """One row per status id: the record from the smallest line_id carrying it."""
-    records = read_batches(spark, f"{output}/records")
-    fields = ["created_at", "user_id", "screen_name", "lang", "text", "line_id"]
-    first = records.groupBy("status_id").agg(F.min_by(F.struct(*fields), F.col("line_id")).alias("_r"))
-    return first.select("status_id", *[F.col(f"_r.{f}").alias(f) for f in fields])
+    return status_table(spark, output).read()
 
 
 def stream_multi_source_suffix(

@@ -56,6 +56,7 @@ JOBS: dict[str, tuple[str, Starter]] = {
     "status_ingest": ("feed_lines", lambda s, o, c, t, a: landing.stream_status_ingest(s, o, c, t)),
     "feed_trending_words": ("feed_lines", lambda s, o, c, t, a: windows.stream_feed_trending_words(s, o, c, t)),
     "ttl_expirations": ("kv_changes", lambda s, o, c, t, a: expiry.stream_ttl_expirations(s, o, c, trigger=t)),
+    "ttl_current_state": ("kv_changes", lambda s, o, c, t, a: expiry.stream_ttl_current_state(s, o, c, t)),
     "ttl_size": ("kv_changes", lambda s, o, c, t, a: expiry.stream_ttl_size(s, o, c, trigger=t)),
 }
 

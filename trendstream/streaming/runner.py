@@ -32,6 +32,14 @@ def with_trigger(writer: DataStreamWriter, trigger: Trigger | None) -> DataStrea
     return writer.trigger(**(trigger or AVAILABLE_NOW))
 
 
+def with_watermark(df: DataFrame, column: str, delay: str) -> DataFrame:
+    """``df`` under a watermark that keeps rows up to ``delay`` late, those at exactly ``delay`` too.
+
+    Spark drops rows that lie on the watermark, and cuts it to milliseconds.
+    """
+    return df.withWatermark(column, f"{delay} 1 millisecond")
+
+
 @contextmanager
 def state_width(spark: SparkSession):
     """Start streams with at most one state partition per core of the cluster.
