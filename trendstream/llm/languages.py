@@ -29,7 +29,7 @@ from trendstream.llm.tables import read_corpus
 HELD_OUT = (5, 0)
 ORDER = 4
 # The samples of all languages: at most so many texts of each, and so many bytes together.
-TEXTS_PER_LANGUAGE = 2000
+TEXTS_PER_LANGUAGE = 1000  # Spark drops higher ranks before the shuffle only up to this number
 SAMPLE_BYTES = 4_000_000
 TABLE_BITS = 21
 UNKNOWN = "und"

@@ -28,6 +28,11 @@ CAPACITY = 2048
 # A last piece may leave this share of its class's room empty before it is cut once more.
 SLACK = 1 / 64
 CACHED_WORDS = 1_000_000
+MARK = "<|startoftext|>"
+# Every control string begins so, and must keep its case.
+CONTROL = b"<|"
+WORD_END = "</w>"
+WORDS_AT_ONCE = 5000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, class int, document long"
 
 
@@ -48,25 +53,63 @@ def cuts(tokens: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
 
 
 class CachedTokenizer:
-    """Token ids of texts whose vocabulary drops white space: each word is encoded once."""
+    """Token ids of texts whose vocabulary drops white space and case: each word is encoded once.
+
+    New words go to the tokenizer many at a time, as one text.  A word of letters
+    ends at the first token that ends a word.  Between other words stands a
+    control string, which always has an id of its own.
+    """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self.mark_id = self.tokenizer.token_to_id(MARK)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+        self.known: dict[str, bytes] = {"": b""}
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words that hold no control string."""
+        letters = [word for word in words if word.isalpha()]
+        others = [word for word in words if not word.isalpha()]
+        for start in range(0, len(letters), WORDS_AT_ONCE):
+            part = letters[start : start + WORDS_AT_ONCE]
+            ids = self.ids_of(" ".join(part))
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(part):
+                self.keep(part, ids, [0, *ends[:-1].tolist()], ends.tolist())
+            else:
+                # Lower-casing split a letter, as it does with a dotted capital I.
+                others += part
+        for start in range(0, len(others), WORDS_AT_ONCE):
+            part = others[start : start + WORDS_AT_ONCE]
+            ids = np.append(self.ids_of(MARK.join(part)), np.uint32(self.mark_id))
+            ends = np.flatnonzero(ids == self.mark_id)
+            self.keep(part, ids, [0, *(ends[:-1] + 1).tolist()], ends.tolist())
+
+    def ids_of(self, text: str) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
+
+    def keep(self, words: list[str], ids: np.ndarray, starts: list[int], ends: list[int]) -> None:
+        packed = ids.tobytes()
+        for word, start, end in zip(words, starts, ends):
+            self.known[word] = packed[4 * start : 4 * end]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
         known = self.known
         if len(known) > CACHED_WORDS:
             known.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in known})
-        for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([known[word] for word in words]) for words in split]
+            known[""] = b""
+        # The vocabulary lower-cases all letters; doing so for A-Z first leaves fewer words.
+        split = [[] if CONTROL in text else text.lower().decode().replace("\n", " ").split(" ") for text in texts]
+        self.learn(list(set().union(*split).difference(known)))
+        return [
+            self.ids_of(text.decode()).tobytes()
+            if CONTROL in text
+            else b"".join(map(known.__getitem__, words))
+            for text, words in zip(texts, split)
+        ]
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
@@ -82,8 +125,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY)
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 rows = []
-                texts = [t.decode() for t in texts_of(batch.column("text"))]
-                for doc, number, ids in zip(batch.column("doc_id").to_pylist(), batch.column("document").to_pylist(), tokenizer.encode(texts)):
+                for doc, number, ids in zip(batch.column("doc_id").to_pylist(), batch.column("document").to_pylist(), tokenizer.encode(texts_of(batch.column("text")))):
                     ids += end
                     start = 0
                     for length, kind in cuts(len(ids) // 4, capacity):

@@ -10,8 +10,8 @@ are merged without comparing known prefixes again.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -124,11 +124,9 @@ def contexts(text: bytes, places: np.ndarray) -> np.ndarray:
     return out
 
 
-def spans_table(rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
-    """The (document, start, stop) spans that are at least ``SPAN`` long."""
-    docs, starts, stops = (np.concatenate([np.zeros(0, np.int64), *c]).astype(np.int64) for c in (zip(*rows) if rows else ((), (), ())))
-    long = stops - starts >= SPAN
-    return pa.table([docs[long], starts[long], stops[long]], SPAN_NAMES)
+def long_spans(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A row (document, start, stop) for each span that is at least ``SPAN`` long."""
+    return np.stack([docs, starts, stops], axis=1).astype(np.int64)[stops - starts >= SPAN]
 
 
 def suffix_runs(texts: DataFrame, buckets: int) -> DataFrame:
@@ -140,8 +138,7 @@ def suffix_runs(texts: DataFrame, buckets: int) -> DataFrame:
     def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Places()
         names = ["bucket", "prefixes", "rest", "docs", "places", "spans"]
-        span_type = pa.list_(pa.struct([(n, pa.int64()) for n in SPAN_NAMES]))
-        kinds = [pa.int64(), *[pa.binary()] * 4, span_type]
+        kinds = [pa.int64(), *[pa.binary()] * 5]
         for whole in batches:
             for batch in slices(whole, DOCS_PER_RUN):
                 keys, docs, places, codes = [], [], [], []
@@ -162,38 +159,49 @@ def suffix_runs(texts: DataFrame, buckets: int) -> DataFrame:
                 starts = np.flatnonzero(shared_prefixes(key) < WIDTH)
                 least = np.repeat(np.minimum.reduceat(doc, starts), np.diff([*starts, len(doc)]))
                 later = doc > least
-                settled = spans_table([(doc[later], place[later] - key[later, -1], place[later] + key[later, -2])])
-                rows = [(int(code[0] % np.uint64(buckets)), b"", b"", b"", b"", settled.to_pylist())]
+                settled = long_spans(doc[later], place[later] - key[later, -1], place[later] + key[later, -2])
+                # Any bucket does for them.  The first document picks it, so that runs with the same passages pick apart.
+                anywhere = mixed(np.array([batch.column("doc_id")[0].as_py()]).view(np.uint64))[0]
+                rows = [(int(anywhere % np.uint64(buckets)), b"", b"", b"", b"", settled.tobytes())]
                 key, doc, place, code = key[~later], doc[~later], place[~later], code[~later]
                 for b, at in split_by(code % np.uint64(buckets)):
                     rows.append((b, *front_code(key[at]), doc[at].tobytes(), place[at].tobytes(), None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    spans = "array<struct<doc_id:long,start:long,stop:long>>"
-    return texts.select("doc_id", "text", "grams").mapInArrow(sorted_runs, f"bucket long, prefixes binary, rest binary, docs binary, places binary, spans {spans}")
+    return texts.select("doc_id", "text", "grams").mapInArrow(sorted_runs, f"bucket long, prefixes binary, rest binary, docs binary, places binary, spans binary")
+
+
+def owners_of(docs: bytes, places: bytes) -> Iterator[tuple[int, int]]:
+    """The packed documents and places of a run, a few at a time."""
+    pairs = np.stack([np.frombuffer(docs, np.int64), np.frombuffer(places, np.int64)], axis=1)
+    for start in range(0, len(pairs), 1000):
+        yield from map(tuple, pairs[start : start + 1000].tolist())
 
 
 def repeats_of(group: pa.Table) -> pa.Table:
     """Merge a bucket's runs and list the spans that a smaller document has as well."""
-    runs = []
-    settled = list(chain.from_iterable(spans or () for spans in group.column("spans").to_pylist()))
-    for prefixes, rest, docs, places in zip(*(group.column(c).to_pylist() for c in ("prefixes", "rest", "docs", "places"))):
-        if prefixes:
-            values = list(zip(np.frombuffer(docs, np.int64).tolist(), np.frombuffer(places, np.int64).tolist()))
-            runs.append(read_run(prefixes, rest, WIDTH, values))
-    spans = [(s["doc_id"], s["start"], s["stop"]) for s in settled]
+    runs, packed = [], []
+    for row in zip(*(group.column(name) for name in ("prefixes", "rest", "docs", "places", "spans"))):
+        prefixes, rest, docs, places, settled = (value.as_py() for value in row)
+        if settled is None:
+            runs.append(read_run(prefixes, rest, WIDTH, owners_of(docs, places)))
+        else:
+            packed.append(np.frombuffer(settled, np.int64))
+    spans = array("q")  # document, start and stop in turn
     same: list[tuple[bytes, list[tuple[int, int]]]] = []  # suffixes that share a gram, with who has them
     for known, key, value in merge_runs(runs):
         if known == WIDTH:
             same[-1][1].append(value)
             continue
         if known < GRAM:
-            spans += gram_repeats(same)
+            for span in gram_repeats(same):
+                spans.extend(span)
             same = []
         same.append((key, [value]))
-    spans += gram_repeats(same)
-    columns = zip(*spans) if spans else ((), (), ())
-    return pa.table([pa.array(c, pa.int64()) for c in columns], SPAN_NAMES)
+    for span in gram_repeats(same):
+        spans.extend(span)
+    table = np.concatenate([*packed, np.array(spans, np.int64)]).reshape(-1, 3)
+    return pa.table([pa.array(np.ascontiguousarray(column)) for column in table.T], SPAN_NAMES)
 
 
 def gram_repeats(same: list[tuple[bytes, list[tuple[int, int]]]]) -> list[tuple[int, int, int]]:

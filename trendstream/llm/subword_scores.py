@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import os
-import random
 from collections import Counter
 from collections.abc import Iterator
 from itertools import compress, repeat
@@ -18,13 +17,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from trendstream.llm.shapes import in_fold
 from trendstream.llm.tables import read_corpus
-from trendstream.llm.words import slices, texts_of, word_codes
+from trendstream.llm.words import slices, split_by, texts_of, word_codes
 
 VOCABULARY = "piece_bpe_32k.model"
 HELD_OUT = (7, 2)
@@ -35,9 +35,14 @@ FREQUENT_SHARE = 1e-5
 # So many rarer tokens meet in one task.
 TOKENS_PER_BUCKET = 4_000_000
 CACHED_WORDS = 1_000_000
+NO_ID = -(1 << 63)  # stands for a missing doc_id
 SMOOTHING = 0.1
 DISCOUNT = 0.75
-PARTS = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double"
+DOCS_PER_SLICE = 2000
+# In a list of words' owners, the bit that marks documents to learn from.
+TRAINS = 1 << 15
+PARTS = "slice long, doc_ids binary, numbers binary, sums binary"
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double"
 
 
 class Lattice:
@@ -123,7 +128,9 @@ def corpus_statistics(counts: DataFrame, vocabulary: str) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["kind", "word", "piece", "n"])
 
     found = counts.mapInArrow(gathered, "kind string, word binary, piece long, n long")
-    return found.groupBy("kind", "word", "piece").agg(F.sum("n").alias("n"))
+    summed = found.groupBy("kind", "word", "piece").agg(F.sum("n").alias("n")).checkpoint()
+    tokens = summed.where("kind = 'tokens'").select(F.sum("n")).scalar()
+    return summed.where((F.col("kind") != "word") | (F.col("n") >= F.lit(FREQUENT_SHARE) * tokens))
 
 
 class WordModel(NamedTuple):
@@ -174,82 +181,92 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     base = math.log10(totals["tokens"] + totals["distinct"] + 1)
     dealt = word_parts(docs, frequent, lattice, model, documents, buckets)
     parts = dealt.groupBy("bucket").applyInArrow(lambda group: known_parts(group, model), PARTS)
-    return (
-        parts.groupBy("row")
-        .agg(*[F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens")], F.sum("score").alias("score"), F.sum("n_known").alias("n_known"), F.sum("logs").alias("logs"))
-        .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(totals["tokens"]).cast("long").alias("train_tokens"), (F.col("logs") - F.col("n_tokens") * F.lit(base)).alias("base_score"), "score")
+    return parts.groupBy("slice").applyInArrow(scores_of_slice, SCORES).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(totals["tokens"]).cast("long").alias("train_tokens"), (F.col("logs") - F.col("n_tokens") * F.lit(base)).alias("base_score"), "score"
     )
 
 
 def word_parts(docs: DataFrame, frequent: dict[bytes, int], lattice: Lattice, model: WordModel, documents: int, buckets: int) -> DataFrame:
-    """What each batch of documents knows alone, and its rarer words, dealt to buckets by word.
+    """What each slice of documents knows alone, and its rarer words, dealt to buckets by word.
 
-    Arrays of a row are packed: ``owner`` says for each word which row of
-    ``rows`` it stands in.
+    All arrays are packed.  ``owner`` says for each word which document of the
+    slice has it.  A slice's first row number names it, so a repeated task deals
+    the same rows.
     """
     places = {w: i for i, w in enumerate(frequent)}
     logs = np.log10(np.array([*frequent.values(), 0]) + 1)
-    names = ["bucket", "rows", "trains", "owner", "words", "lattice", "alone"]
-    alone_type = pa.list_(pa.struct([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64())]))
-    kinds = [pa.int64(), *[pa.binary()] * 5, alone_type]
+    names = ["bucket", "slice", "owner", "words", "lattice", "doc_ids", "numbers", "sums"]
+    kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 6]
     end = float(model.logs(np.array([documents]), np.array([-9.0]))[0])
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = model.logs(np.array(list(frequent.values())), np.array(list(map(lattice.word, frequent)), float))
         for whole in batches:
-            for batch in slices(whole, 2000):
-                ids, rows, held = (batch.column(c).to_pylist() for c in ("doc_id", "row", "held_out"))
-                alone, rare, owner = [], [], []
+            for batch in slices(whole, DOCS_PER_SLICE):
+                name = batch.column("row")[0].as_py()
+                held = batch.column("held_out").to_numpy(zero_copy_only=False)
+                rare, owner, numbers, sums = [], [], [], []
                 for i, text in enumerate(texts_of(batch.column("text"))):
                     words = text.lower().split()
                     at = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
                     others = list(compress(words, (at < 0).tolist()))
                     known = at[at >= 0]
                     rare += others
-                    owner.append(np.full(len(others), i, np.uint16))
-                    score = float(scores[known].sum()) + end
-                    alone.append({"row": rows[i], "doc_id": ids[i], "held_out": held[i], "n_tokens": len(words) + 1, "n_known": len(known) + (documents > 0), "logs": float(logs[known].sum()) + math.log10(documents + 1), "score": score})
+                    owner.append(np.full(len(others), i if held[i] else i | TRAINS, np.uint16))
+                    numbers.append((len(words) + 1, len(known) + (documents > 0)))
+                    sums.append((logs[known].sum() + math.log10(documents + 1), scores[known].sum() + end))
                 codes, owners, ways = word_codes(rare), np.concatenate(owner), np.array(list(map(lattice.word, rare)), np.float32)
-                bucket = (codes >> np.uint64(32)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                packed = np.array(rows, np.int64).tobytes(), np.array([not h for h in held], bool).tobytes()
                 out = []
-                for b in range(buckets):
-                    part = order[edges[b] : edges[b + 1]]
-                    if len(part):
-                        out.append((b, *packed, owners[part].tobytes(), codes[part].tobytes(), ways[part].tobytes(), None))
-                out.append((random.randrange(buckets), b"", b"", b"", b"", b"", alone))
+                for b, part in split_by((codes >> np.uint64(32)) % np.uint64(buckets)):
+                    out.append((b, name, owners[part].tobytes(), codes[part].tobytes(), ways[part].tobytes(), None, None, None))
+                ids = batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
+                counts = np.column_stack([np.array(numbers, np.int64), held])
+                out.append((name % buckets, name, b"", b"", b"", ids.tobytes(), counts.tobytes(), np.array(sums, np.float64).tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
     numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    alone_sql = "array<struct<row:long,doc_id:long,held_out:boolean,n_tokens:long,n_known:long,logs:double,score:double>>"
-    return numbered.mapInArrow(dealt, f"bucket long, rows binary, trains binary, owner binary, words binary, lattice binary, alone {alone_sql}")
+    return numbered.mapInArrow(dealt, "bucket long, slice long, owner binary, words binary, lattice binary, doc_ids binary, numbers binary, sums binary")
 
 
 def known_parts(group: pa.Table, model: WordModel) -> pa.Table:
-    """Count a bucket's words over the training documents and add their logs up by document."""
-    rows, trains, words, ways = [], [], [], []
-    names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "logs", "score"]
-    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    out = [x for alone in group.column("alone").to_pylist() for x in alone or ()]
-    tables = [pa.table([pa.array([x[n] for x in out], k) for n, k in zip(names, kinds)], names)]
-    for ids, train, owner, codes, lattice in zip(*(group.column(c).to_pylist() for c in ("rows", "trains", "owner", "words", "lattice"))):
-        at = np.frombuffer(owner, np.uint16)
-        rows.append(np.frombuffer(ids, np.int64)[at])
-        trains.append(np.frombuffer(train, bool)[at])
-        words.append(np.frombuffer(codes, np.uint64))
-        ways.append(np.frombuffer(lattice, np.float32))
-    row, train, word = np.concatenate(rows), np.concatenate(trains), np.concatenate(words)
-    if len(row):
-        _, word = np.unique(word, return_inverse=True)
-        seen = np.bincount(word, weights=train)[word]
-        owners, place = np.unique(row, return_inverse=True)
-        known, logs = np.bincount(place, weights=seen > 0), np.bincount(place, weights=np.log10(seen + 1))
-        score = np.bincount(place, weights=model.logs(seen, np.concatenate(ways).astype(float)))
-        nulls = [pa.nulls(len(owners), k) for k in (pa.int64(), pa.bool_(), pa.int64())]
-        tables.append(pa.table([pa.array(owners), *nulls, pa.array(known.astype(np.int64)), pa.array(logs), pa.array(score)], names))
-    return pa.concat_tables(tables)
+    """Count a bucket's words over the training documents: one row per slice, with sums for its documents."""
+    names = ["slice", "doc_ids", "numbers", "sums"]
+    alone = group.filter(pc.is_valid(group.column("doc_ids"))).select(names)
+    group = group.filter(pc.is_null(group.column("doc_ids")))
+    if not len(group):
+        return alone
+    owners = [np.frombuffer(o, np.uint16) for o in group.column("owner").to_pylist()]
+    words = np.concatenate([np.frombuffer(w, np.uint64) for w in group.column("words").to_pylist()])
+    ways = np.concatenate([np.frombuffer(w, np.float32) for w in group.column("lattice").to_pylist()])
+    owner = np.concatenate(owners)
+    _, word = np.unique(words, return_inverse=True)
+    seen = np.bincount(word, weights=owner >= TRAINS)[word]
+    logs, scores = np.log10(seen + 1), model.logs(seen, ways.astype(float))
+    ends = np.cumsum([len(o) for o in owners])
+    rows = []
+    for name, start, end in zip(group.column("slice").to_pylist(), [0, *ends[:-1].tolist()], ends.tolist()):
+        docs, place = np.unique(owner[start:end] & np.uint16(TRAINS - 1), return_inverse=True)
+        sums = [np.bincount(place, weights=values[start:end]) for values in (seen > 0, logs, scores)]
+        rows.append((name, None, docs.tobytes(), np.column_stack(sums).tobytes()))
+    kinds = [pa.int64(), *[pa.binary()] * 3]
+    return pa.concat_tables([alone, pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)])
+
+
+def scores_of_slice(group: pa.Table) -> pa.Table:
+    """Add up what a slice knew alone and what the buckets found: one row per document."""
+    parts = []
+    for _, ids, numbers, sums in zip(*(group.column(name).to_pylist() for name in ("slice", "doc_ids", "numbers", "sums"))):
+        if ids is None:
+            parts.append((np.frombuffer(numbers, np.uint16), np.frombuffer(sums, np.float64).reshape(-1, 3)))
+        else:
+            docs = np.frombuffer(ids, np.int64)
+            tokens, known, held = np.frombuffer(numbers, np.int64).reshape(-1, 3).T
+            totals = np.column_stack([known, np.frombuffer(sums, np.float64).reshape(-1, 2)])
+    for at, found in parts:
+        totals[at] += found
+    known, logs, score = totals.T
+    arrays = [pa.array(docs, mask=docs == NO_ID), pa.array(held == 1), pa.array(tokens), pa.array(known.astype(np.int64)), pa.array(logs), pa.array(score)]
+    return pa.table(arrays, ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score"])
 
 
 def document_scores_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 import numpy as np
@@ -20,7 +20,7 @@ def front_code(rows: np.ndarray) -> tuple[bytes, bytes]:
     return known.tobytes(), rows[np.arange(rows.shape[1]) >= known[:, None]].tobytes()
 
 
-def read_run(prefixes: bytes, rest: bytes, width: int, values: list[Any]) -> Iterator[tuple[int, bytes, Any]]:
+def read_run(prefixes: bytes, rest: bytes, width: int, values: Iterable[Any]) -> Iterator[tuple[int, bytes, Any]]:
     """(prefix shared with the string before, string, value) of each entry of a front-coded run."""
     text, at = b"", 0
     for known, value in zip(prefixes, values):
