@@ -14,6 +14,7 @@ from compare import assert_same_rows, sf_dir
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from trendstream.llm import chat, decontamination, line_labels, near_copies, packing, preferences, repeated_spans, shards, subword_scores, url_rules
 from trendstream.llm.suffix_runs import front_code, merge_runs, read_run
 from trendstream.llm.templates import TemplateError, compile_template
@@ -236,3 +237,38 @@ def test_empty_tables_give_empty_results(spark):
         line_labels.judge_documents(docs, line_labels.line_field(docs, labels)), chat.conversation_digests(chat.format_conversations(table("conversations"))), url_rules.judge_urls(table("pages"), url_rules.CRAWL_RULES),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_cached_words_give_the_ids_of_whole_texts():
+    path = os.path.join(VOCABULARIES, packing.VOCABULARY)
+    # Made up: control strings and letters that change length in lower case among ordinary words.
+    odd = ["hi <|endoftext|> there", "a<|startoftext|>b", "<|STARTOFTEXT|> x", "İi ΣΑΣ it's I'LL 12a3 é É", " x\xa0y z\t\tq\r\n", "...!!a", ""]
+    texts = odd + [text or "" for text in made_up_texts()]
+    plain = [Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids for text in texts]
+    found = packing.CachedTokenizer(path).encode([text.encode() for text in texts])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == plain
+
+
+def test_lattice_adds_up_all_segmentations():
+    pieces = {"▁": 0.1, "a": 0.2, "b": 0.15, "ab": 0.1, "▁a": 0.05, "ba": 0.07, "aba": 0.03, "▁ab": 0.02}
+    lattice = subword_scores.Lattice({piece: math.log10(chance) for piece, chance in pieces.items()}, -3.0)
+
+    def ways(text: str) -> float:
+        return sum(chance * ways(text[len(piece) :]) for piece, chance in pieces.items() if text.startswith(piece)) if text else 1.0
+
+    for word in ("a", "ab", "abab", "bbaba", "abaabba"):
+        assert math.isclose(10 ** lattice.word(word.encode()), ways("▁" + word), rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("rows", [0, 40])
+def test_pipeline_on_odd_and_empty_tables(spark, docs, rows, tmp_path):
+
+
+    labels = [(i, int(i % 5 > 0), 0) for i in range(rows)]
+    items = [(1, None), (2, "a made up item of a few words to look for")][:rows]
+    tables = {"documents": docs.drop("score").limit(rows * 10), "labels": spark.createDataFrame(labels, SCHEMAS["labels"]), "benchmark": spark.createDataFrame(items, SCHEMAS["benchmark"])}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert (packed.count() > 0) == (rows > 0)
+    assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").isEmpty()

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from trendstream.llm.numbering import number_rows
 from trendstream.llm.tables import read_corpus
-from trendstream.llm.words import texts_of
+from trendstream.llm.words import slices, texts_of
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
@@ -33,6 +33,7 @@ MARK = "<|startoftext|>"
 CONTROL = b"<|"
 WORD_END = "</w>"
 WORDS_AT_ONCE = 5000
+DOCS_AT_ONCE = 200
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, class int, document long"
 
 
@@ -65,7 +66,7 @@ class CachedTokenizer:
         self.mark_id = self.tokenizer.token_to_id(MARK)
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def learn(self, words: list[str]) -> None:
         """Encode words that hold no control string."""
@@ -93,17 +94,17 @@ class CachedTokenizer:
     def keep(self, words: list[str], ids: np.ndarray, starts: list[int], ends: list[int]) -> None:
         packed = ids.tobytes()
         for word, start, end in zip(words, starts, ends):
-            self.known[word] = packed[4 * start : 4 * end]
+            self.known[word.encode()] = packed[4 * start : 4 * end]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
         known = self.known
         if len(known) > CACHED_WORDS:
             known.clear()
-            known[""] = b""
+            known[b""] = b""
         # The vocabulary lower-cases all letters; doing so for A-Z first leaves fewer words.
-        split = [[] if CONTROL in text else text.lower().decode().replace("\n", " ").split(" ") for text in texts]
-        self.learn(list(set().union(*split).difference(known)))
+        split = [[] if CONTROL in text else text.lower().replace(b"\n", b" ").split(b" ") for text in texts]
+        self.learn([word.decode() for word in set().union(*split).difference(known)])
         return [
             self.ids_of(text.decode()).tobytes()
             if CONTROL in text
@@ -122,8 +123,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY)
         names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "class", "document"]
         kinds = [pa.int64()] * 5 + [pa.int32(), pa.int64()]
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for batch in slices(whole, DOCS_AT_ONCE):
                 rows = []
                 for doc, number, ids in zip(batch.column("doc_id").to_pylist(), batch.column("document").to_pylist(), tokenizer.encode(texts_of(batch.column("text")))):
                     ids += end
