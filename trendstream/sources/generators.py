@@ -82,6 +82,19 @@ def fixed_words(ids: DataFrame, id_col: str, seed: int = DEFAULT_SEED, words: Se
     )
 
 
+def fixed_words_stream(events: DataFrame, id_col: str, seed: int = DEFAULT_SEED, words: Sequence[str] = FIXED_WORDS) -> DataFrame:
+    """One word of ``words`` per row of a stream: ``id, word``.  Repeated ids repeat their word."""
+    return events.select(F.col(id_col).alias("id"), choose(seed, F.col(id_col), words).alias("word"))
+
+
+def random_words_stream(
+    events: DataFrame, id_col: str, size: int = VOCABULARY_SIZE, length: int = WORD_LENGTH, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A uniform draw from a vocabulary of ``size`` words per row of a stream: ``id, word_id, word``."""
+    drawn = events.select(F.col(id_col).alias("id"), pick(seed, F.col(id_col), size).alias("word_id"))
+    return drawn.select("id", "word_id", vocabulary_word(F.col("word_id"), length, seed).alias("word"))
+
+
 def random_vocabulary(
     spark: SparkSession, n: Column, size: int = VOCABULARY_SIZE, length: int = WORD_LENGTH, seed: int = DEFAULT_SEED
 ) -> DataFrame:
