@@ -76,13 +76,13 @@ def test_sliding_count_empty_and_each_row_in_n_windows(spark):
     assert total == 3 * 7
 
 
-@pytest.mark.parametrize("bad", [-10, -3, -2, -1, 0, 1])
+@pytest.mark.parametrize("bad", [1, 0, -7])
 def test_sliding_slots_rejected(bad):
     with pytest.raises(ValueError):
         slots_for(3 * bad, 3) if bad > 0 else slots_for(bad, 3)
 
 
-@pytest.mark.parametrize("good", [2, 3, 20])
+@pytest.mark.parametrize("good", [2, 5, 144])
 def test_sliding_slots_accepted(good):
     assert slots_for(3 * good, 3) == good
 
@@ -206,7 +206,7 @@ def test_top_n_per_group_keeps_zero_and_extras(spark):
     assert got == [("g1", 1, "b", "y"), ("g1", 2, "a", "x"), ("g2", 1, "a", "z")]
 
 
-@pytest.mark.parametrize("bad", [-10, -3, -2, -1, 0])
+@pytest.mark.parametrize("bad", [0, -1, -50])
 def test_ranking_size_rejected(spark, bad):
     with pytest.raises(ValueError):
         top_n(entries(spark, [("a", 1)]), "obj", "count", bad)

@@ -37,6 +37,23 @@ def test_approx_top_words_bounds(spark, folder):
     _check(est, exact, 10, 0.001)
 
 
+@pytest.mark.parametrize("eps", [0.001, 0.01])
+def test_approx_top_words_per_source_bounds(spark, eps):
+    events = read_table(spark, sf_dir("sf0.01"), "word_events")
+    found: dict = {}
+    for source, *row in approx.approx_top_words_per_source(events, eps=eps).collect():
+        found.setdefault(source, []).append(tuple(row))
+    exact: dict = {None: {}}
+    words = counted_words(events, time_col=None, skip_null_words=True, extra=["source"])
+    for source, word, n in words.groupBy("source", "word").count().collect():
+        exact.setdefault(source, {})[word] = n
+        exact[None][word] = exact[None].get(word, 0) + n
+    assert set(found) == {None, "north", "south", "west"} == set(exact)
+    for source, rows in found.items():
+        assert [rank for rank, *_ in sorted(rows)] == list(range(1, 11))
+        _check(rows, exact[source], 10, eps)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_approx_rolling_top_words_bounds(spark, folder):
     events = read_table(spark, sf_dir(folder), "word_events")

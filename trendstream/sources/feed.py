@@ -14,9 +14,6 @@ A document followed by anything else is broken as a whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,19 +34,12 @@ def _json_type(doc: Column, path: str) -> Column:
     return F.schema_of_variant(_member(doc, path))
 
 
-@contextmanager
-def repeated_names(spark: SparkSession) -> Iterator[None]:
-    """Plan JSON parsing that accepts an object with a repeated member name; the last one counts.
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let the session parse JSON objects that repeat a member name; the last one counts.
 
-    Spark reads the setting when an expression is planned and keeps it there.
+    Spark may read the setting as late as when a query runs, so it stays on.
     """
-    key = "spark.sql.variant.allowDuplicateKeys"
-    before = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -75,8 +65,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``typed`` marks statuses with an integer id.  Any other object with a notice
     member has its ``notice_kind``, also if it carries a text that can be relayed.
     """
-    with repeated_names(lines.sparkSession):
-        parsed = lines.withColumn("doc", whole_document(F.col("value")))
+    accept_repeated_names(lines.sparkSession)
+    parsed = lines.withColumn("doc", whole_document(F.col("value")))
     doc = F.col("doc")
     notice = F.lit(None).cast("string")
     for k in reversed(NOTICE_KINDS):
