@@ -9,6 +9,7 @@ Documents may be cut, so each is cut to leave little of its classes' room empty.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,11 +28,12 @@ END_ID = 1
 CAPACITY = 2048
 # A last piece may leave this share of its class's room empty before it is cut once more.
 SLACK = 1 / 64
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 MARK = "<|startoftext|>"
 # Every control string begins so, and must keep its case.
 CONTROL = b"<|"
 WORD_END = "</w>"
+LAST_MARK = re.compile(rb"([a-z0-9])([.,;:!?])(?=[ \n])")
 WORDS_AT_ONCE = 5000
 DOCS_AT_ONCE = 200
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, class int, document long"
@@ -66,7 +68,7 @@ class CachedTokenizer:
         self.mark_id = self.tokenizer.token_to_id(MARK)
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
-        self.known: dict[bytes, bytes] = {b"": b""}
+        self.known: dict[bytes, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
         """Encode words that hold no control string."""
@@ -98,13 +100,14 @@ class CachedTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
+        # The vocabulary lower-cases all letters and splits off marks; doing so for most of them first leaves fewer words.
+        split = [[] if CONTROL in text else LAST_MARK.sub(rb"\1 \2", text.lower()).replace(b"\n", b" ").split(b" ") for text in texts]
+        words = set().union(*split)
+        if len(self.known) > CACHED_WORDS:
+            # The common words are among those of any few texts.
+            self.known = {word: self.known[word] for word in words & self.known.keys()}
+        self.learn([word.decode() for word in words.difference(self.known)])
         known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-            known[b""] = b""
-        # The vocabulary lower-cases all letters; doing so for A-Z first leaves fewer words.
-        split = [[] if CONTROL in text else text.lower().replace(b"\n", b" ").split(b" ") for text in texts]
-        self.learn([word.decode() for word in set().union(*split).difference(known)])
         return [
             self.ids_of(text.decode()).tobytes()
             if CONTROL in text
