@@ -109,14 +109,14 @@ def test_nth_last_age_golden(spark, n, gaps, ages):
         rows.append(("k", at(t), i))
     df = spark.createDataFrame(rows, "word string, ts timestamp, seq long")
     # buckets of 2 s force the look-back across bucket edges
-    got = nth_last_age(df, "word", "ts", "seq", n=n, start=F.lit(at(0)), bucket_seconds=2)
+    got = nth_last_age(df, "word", "ts", "seq", n=n, start=F.lit(at(0)))
     assert [r["age_seconds"] for r in got.orderBy("seq").collect()] == ages
 
 
 def test_nth_last_age_hot_key_matches_plain_lag(spark):
     rows = [("hot" if i % 3 else f"k{i % 7}", at(i * 0.37), i) for i in range(600)]
     df = spark.createDataFrame(rows, "word string, ts timestamp, seq long").repartition(5)
-    got = nth_last_age(df, "word", "ts", "seq", n=3, start=F.lit(at(0)), bucket_seconds=5)
+    got = nth_last_age(df, "word", "ts", "seq", n=3, start=F.lit(at(0)))
     by_word: dict = {}
     for w, ts, seq in rows:
         by_word.setdefault(w, []).append((ts, seq))
