@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
+from itertools import islice
+from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +18,10 @@ from trendstream.llm.words import shingle_codes, texts_of, word_codes
 
 SAMPLE_PER_CLASS = 1500
 HELD_OUT = (5, 0)
-# Long training texts are cut into chains of so many lines.
-CHAIN = 64
+N_FEATURES = N_SHAPE + 3
+# Training texts are cut into passages of so many lines; so many passages are joined to a text to learn from.
+PASSAGE_LINES = 16
+PASSAGES = 4
 MIN_CONTENT = 0.5
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -37,22 +42,22 @@ class LineField(NamedTuple):
     def content(self, features: np.ndarray) -> list[bool]:
         """The most probable labels of a text's lines, by Viterbi decoding."""
         (a, b), (c, d) = self.moves.tolist()
-        poor = good = 0.0
+        leans = (features @ self.weights).tolist()
+        poor, good = 0.0, sum(leans[:1])
         back = []
-        for lean in (features @ self.weights).tolist():
-            from_poor, from_good = poor + b >= good + d, poor + a >= good + c
-            back.append((from_good, from_poor))
+        for lean in leans[1:]:
+            back.append((poor + b >= good + d, poor + a >= good + c))
             poor, good = max(poor + a, good + c), max(poor + b, good + d) + lean
-        label, out = good >= poor, []
-        for poor_from_poor, good_from_poor in reversed(back):
-            out.append(label)
-            label = not (good_from_poor if label else poor_from_poor)
+        out = [good >= poor][: len(leans)]
+        for good_from_poor, poor_from_poor in reversed(back):
+            out.append(not (good_from_poor if out[-1] else poor_from_poor))
         return out[::-1]
 
 
 def line_features(line: bytes, words: list[bytes], repeated: bool) -> list[float]:
-    """A line's shape, whether it repeats an earlier one, and a constant."""
-    return [*shape(line, words), float(repeated), 1.0]
+    """A line's shape, how many of its words repeat the one before, whether it repeats an earlier line, and a constant."""
+    again = sum(map(eq, words, islice(words, 1, None))) / len(words)
+    return [*shape(line, words), again, float(repeated), 1.0]
 
 
 def text_lines(text: bytes) -> tuple[np.ndarray, list[int], int]:
@@ -66,26 +71,27 @@ def text_lines(text: bytes) -> tuple[np.ndarray, list[int], int]:
             seen.add(line)
             features.append(line_features(line, words, repeated))
             counts.append(len(words))
-    return np.array(features).reshape(-1, N_SHAPE + 2), counts, repeats
+    return np.array(features).reshape(-1, N_FEATURES), counts, repeats
 
 
-def fit_lines(chains: list[np.ndarray], labels: list[int], rounds: int = 150, step: float = 0.2, ridge: float = 1e-3) -> LineField:
-    """Fit the field by its likelihood: every line of ``chains[i]`` carries the label ``labels[i]``.
+def fit_lines(chains: list[np.ndarray], labels: list[list[int]], rounds: int = 150, step: float = 0.2, ridge: float = 1e-3) -> LineField:
+    """Fit the field by its likelihood: line ``t`` of ``chains[i]`` carries the label ``labels[i][t]``.
 
     Without both labels every line is content.
     """
-    if len(set(labels)) < 2:
-        return LineField(np.array([0.0] * (N_SHAPE + 1) + [1.0]), np.zeros((2, 2)))
+    if len({label for chain in labels for label in chain}) < 2:
+        return LineField(np.array([0.0] * (N_FEATURES - 1) + [1.0]), np.zeros((2, 2)))
     longest = max(map(len, chains))
-    x = np.zeros((len(chains), longest, N_SHAPE + 2))
-    there = np.zeros((len(chains), longest))
-    for i, chain in enumerate(chains):
+    x = np.zeros((len(chains), longest, N_FEATURES))
+    there, y = np.zeros((2, len(chains), longest))
+    for i, (chain, marks) in enumerate(zip(chains, labels)):
         x[i, : len(chain)] = chain
+        y[i, : len(chain)] = marks
         there[i, : len(chain)] = 1
-    y = np.array(labels)
     n = there.sum()
     kept = there[:, 1:].astype(bool)
-    params = np.zeros(N_SHAPE + 2 + 4)
+    seen_moves = np.array([[((y[:, :-1] == a) & (y[:, 1:] == b) & kept).sum() for b in (0, 1)] for a in (0, 1)])
+    params = np.zeros(N_FEATURES + 4)
     first, second = np.zeros_like(params), np.zeros_like(params)
     for turn in range(1, rounds + 1):
         weights, moves = params[:-4], params[-4:].reshape(2, 2)
@@ -99,27 +105,35 @@ def fit_lines(chains: list[np.ndarray], labels: list[int], rounds: int = 150, st
             behind[:, t] = np.where(kept[:, t, None], seen, 0)
         both = ahead + behind
         chance = np.exp(both[..., 1] - np.logaddexp(both[..., 0], both[..., 1]))
-        slope_w = np.einsum("it,itf->f", (y[:, None] - chance) * there, x) / n
+        slope_w = np.einsum("it,itf->f", (y - chance) * there, x) / n
         pair = ahead[:, :-1, :, None] + moves + (lean + behind)[:, 1:, None, :]
         pair = np.exp(pair - np.logaddexp.reduce(pair.reshape(*pair.shape[:2], 4), -1)[..., None, None])
-        slope_m = -(pair * kept[..., None, None]).sum((0, 1)) / n
-        for label in (0, 1):
-            slope_m[label, label] += kept[y == label].sum() / n
+        slope_m = (seen_moves - (pair * kept[..., None, None]).sum((0, 1))) / n
         slope = np.concatenate([slope_w, slope_m.ravel()]) - ridge * params
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         params = params + step * first / (1 - 0.9**turn) / (np.sqrt(second / (1 - 0.99**turn)) + 1e-8)
     return LineField(params[:-4], params[-4:].reshape(2, 2))
 
 
+def mixed_texts(sample: list[tuple[bytes, int]]) -> list[tuple[bytes, list[int]]]:
+    """Texts joined from passages of good and poor ones, with the quality of each line that has words.
+
+    A labelled document has one quality throughout.  Only texts in which it
+    changes can teach the field where content ends and boilerplate begins.
+    """
+    passages = []
+    for text, quality in sample:
+        lines = [line for line in text.split(b"\n") if line.split()]
+        passages += [(lines[at : at + PASSAGE_LINES], quality) for at in range(0, len(lines), PASSAGE_LINES)]
+    random.Random(0).shuffle(passages)
+    joined = (passages[at : at + PASSAGES] for at in range(0, len(passages), PASSAGES))
+    return [(b"\n".join(line for lines, _ in parts for line in lines), [quality for lines, quality in parts for _ in lines]) for parts in joined]
+
+
 def line_field(docs: DataFrame, labels: DataFrame) -> LineField:
     """A field fitted on lines of labelled documents: lines of poor documents stand for boilerplate."""
-    chains, marks = [], []
-    for text, quality in labelled_sample(docs, labels, HELD_OUT, SAMPLE_PER_CLASS):
-        features, _, _ = text_lines(text)
-        for start in range(0, len(features), CHAIN):
-            chains.append(features[start : start + CHAIN])
-            marks.append(quality)
-    return fit_lines(chains, marks)
+    texts = mixed_texts(labelled_sample(docs, labels, HELD_OUT, SAMPLE_PER_CLASS))
+    return fit_lines([text_lines(text)[0] for text, _ in texts], [marks for _, marks in texts])
 
 
 def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
