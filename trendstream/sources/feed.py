@@ -34,6 +34,12 @@ def _json_type(doc: Column, path: str) -> Column:
     return F.schema_of_variant(_member(doc, path))
 
 
+def typed_member(doc: Column, path: str, kind: str) -> Column:
+    """The member at ``path`` if its JSON type is ``kind`` ('string' or 'bigint'), else null."""
+    types = {"string": ["STRING"], "bigint": ["BIGINT", "INT", "SMALLINT", "TINYINT"]}[kind]
+    return F.when(_json_type(doc, path).isin(types), F.try_variant_get(doc, path, kind))
+
+
 def accept_repeated_names(spark: SparkSession) -> None:
     """Let the session parse JSON objects that repeat a member name; the last one counts.
 
