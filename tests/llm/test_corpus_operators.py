@@ -70,6 +70,22 @@ def test_near_copies_equal_brute_force(docs):
     assert got == {doc: (len(sets[doc]), label[doc], links[doc]) for doc in sets}
 
 
+def test_whole_sets_are_compared_only_where_documents_may_link(spark, monkeypatch):
+    compared, whole = [], near_copies.shared_counts
+
+    def recorded(pairs, docs):
+        compared.extend((r.a, r.b) for r in pairs.collect())
+        return whole(pairs, docs)
+
+    monkeypatch.setattr(near_copies, "shared_counts", recorded)
+    # Made-up words: every two texts share half of their words, the last two nearly all.
+    own = [" ".join(f"d{i}w{j}" for j in range(60)) for i in range(6)]
+    texts = [" ".join(f"s{j}" for j in range(60)) + " " + o for o in [*own, own[-1] + " end"]]
+    _, groups = near_copies.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 80)
+    assert {r.node: r.component for r in groups.collect()} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
+    assert {frozenset(p) for p in compared} == {frozenset((5, 6))}
+
+
 def test_all_links_of_a_large_group_are_counted(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "SETS_PER_BLOCK", 8)
     # Each text has two words of its own, so only those with near numbers link directly.

@@ -215,6 +215,57 @@ def shared_counts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select(*pairs.columns, F.size(F.array_intersect("left", "right")).alias("shared"))
 
 
+def short_codes(shingles: np.ndarray) -> np.ndarray:
+    """The upper 16 bits of a set's sorted codes; different shingles may get the same short code."""
+    return (shingles >> np.uint64(48)).astype(np.uint16)
+
+
+def most_shared(one: bytes, two: bytes) -> int:
+    """How many short codes two sets have in common, repeats matched one to one: at least what the sets share."""
+
+    def told_apart(codes: bytes) -> np.ndarray:
+        code = np.frombuffer(codes, np.uint16)
+        repeat = np.arange(len(code)) - np.searchsorted(code, code)
+        return code.astype(np.int64) << 40 | repeat
+
+    return len(np.intersect1d(told_apart(one), told_apart(two), assume_unique=True))
+
+
+def shared_bounds(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Stored ``pairs`` (a, b) with the most shingles that the two documents can share, from their short codes.
+
+    A document may stand in many pairs, so what travels with each pair is a
+    quarter of its set.
+    """
+
+    columns = pairs.columns
+
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, 1000):
+                found = [short_codes(shingle_set(t)).tobytes() for t in texts_of(batch.column("text"))]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "codes"])
+
+    def codes_of(side: str, name: str) -> DataFrame:
+        ids = pairs.select(F.col(side).alias("doc_id")).distinct()
+        return rows_with(docs.select("doc_id", "text"), ids, "doc_id").mapInArrow(short, "doc_id long, codes binary").toDF(side, name)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = [most_shared(one.as_py(), two.as_py()) for one, two in zip(batch.column("left"), batch.column("right"))]
+            yield batch.select(columns).append_column("shared", pa.array(shared, pa.int64()))
+
+    met = pairs.join(codes_of("a", "left"), "a").join(codes_of("b", "right"), "b").select(*columns, "left", "right")
+    return met.mapInArrow(counted, "a long, b long, a_size long, b_size long, shared long")
+
+
+def linked_pairs(bounded: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that link.  Whole sets are compared where the bound on what they share allows a link."""
+    linked = enough(F.col("shared"), F.col("a_size"), F.col("b_size"), percent)
+    possible = bounded.where(linked).drop("shared").checkpoint()
+    return shared_counts(possible, docs).where(linked).select("a", "b").checkpoint()
+
+
 def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, n_links.
 
@@ -314,23 +365,26 @@ def similar_groups(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     pairs = regions.where(may_link("", "pivot_", percent)).select(
         F.col("doc_id").alias("a"), F.col("pivot_id").alias("b"), F.col("size").alias("a_size"), F.col("pivot_size").alias("b_size")
     ).distinct().checkpoint()
-    measured = shared_counts(pairs, docs).checkpoint()
-    linked = enough(F.col("shared"), F.col("a_size"), F.col("b_size"), percent)
-    links = measured.where(linked).select("a", "b")
+    bounded = shared_bounds(pairs, docs).checkpoint()
+    links = linked_pairs(bounded, docs, percent)
     labels = component_labels(links)
-    others = open_pairs(regions, measured, labels, percent).checkpoint()
+    others = open_pairs(regions, bounded, labels, percent).checkpoint()
     if not others.isEmpty():
-        more = shared_counts(others, docs).where(linked).select("a", "b").checkpoint()
+        more = linked_pairs(shared_bounds(others, docs), docs, percent)
         if not more.isEmpty():
             labels = component_labels(links.unionByName(more))
     return signed, classes.join(labels, "node", "left").select("digest", "node", "members", F.coalesce("label", "node").alias("component"))
 
 
-def open_pairs(regions: DataFrame, measured: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a region that no link has joined yet, though their places and distances to the pivot allow one."""
+def open_pairs(regions: DataFrame, bounded: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a region that no link has joined yet, though their places and distances to the pivot allow one.
+
+    Distances are between the sets' short codes with repeats.  That is a metric
+    too, and never larger than the distance between the sets.
+    """
     known = labels.toDF("doc_id", "label")
     distance = 1 - F.col("shared") / (F.col("a_size") + F.col("b_size") - F.col("shared"))
-    to_pivot = measured.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot_id"), distance.alias("distance"))
+    to_pivot = bounded.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot_id"), distance.alias("distance"))
     placed = (
         regions.join(known, "doc_id", "left")
         .join(known.toDF("pivot_id", "pivot_label"), "pivot_id", "left")
