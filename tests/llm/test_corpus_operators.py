@@ -86,6 +86,15 @@ def test_whole_sets_are_compared_only_where_documents_may_link(spark, monkeypatc
     assert {frozenset(p) for p in compared} == {frozenset((5, 6))}
 
 
+def test_short_codes_bound_what_two_sets_share():
+    rng = np.random.default_rng(1)
+    for size in (0, 1, 300, 5000):
+        common = rng.integers(0, 2**63, size).astype(np.uint64)
+        one, two = (near_copies.distinct(np.concatenate([common, rng.integers(0, 2**63, size).astype(np.uint64)])) for _ in range(2))
+        bound = near_copies.most_shared(*(near_copies.short_codes(x).tobytes() for x in (one, two)))
+        assert len(np.intersect1d(one, two)) <= bound <= min(len(one), len(two))
+
+
 def test_all_links_of_a_large_group_are_counted(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "SETS_PER_BLOCK", 8)
     # Each text has two words of its own, so only those with near numbers link directly.
