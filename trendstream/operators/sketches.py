@@ -1,8 +1,8 @@
 """Approximate heavy hitters with bounded memory: mergeable Misra-Gries summaries.
 
-Each task keeps at most ``k = ceil(1 / eps)`` counters.  A batch of rows is
-counted (vectorised, one Arrow batch at a time) and added to the counters;
-when more than ``k`` remain, the ``k`` largest stay, less the ``(k+1)``-th
+Each task keeps at most ``k = ceil(1 / eps)`` counters.  Rows are counted one
+Arrow batch at a time; every few batches their counts are added to the counters.
+When more than ``k`` remain, the ``k`` largest stay, less the ``(k+1)``-th
 largest value.  A counter may so fall to zero, but keys that tie don't vanish.  Estimates never exceed the
 exact count and fall short by at most ``eps`` times the task's row count.
 
@@ -15,15 +15,21 @@ carries at most ``k`` rows per task, whatever the key space.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from trendstream.operators.ranking import top_n, top_n_per_group
 
+# Counts of batches are added to the counters once there are so many.
+ROWS_WAITING = 100_000
+
 
 def counters_for(eps: float) -> int:
     if not 0 < eps < 1:
@@ -31,58 +37,55 @@ def counters_for(eps: float) -> int:
     return math.ceil(1 / eps)
 
 
-def _shrink(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    largest = counts.nlargest(k + 1)
-    return largest.iloc[:-1] - largest.iloc[-1]
+def _added(parts: list[pa.Table], names: list[str]) -> pa.Table:
+    """The counts of all ``parts``, summed by the columns ``names``."""
+    return pa.concat_tables(parts).group_by(names).aggregate([("count", "sum")]).rename_columns([*names, "count"])
 
 
-def _shrink_groups(counts: pd.Series, k: int) -> pd.Series:
-    """``_shrink`` applied to every first-level group of a (group, key) Series at once."""
-    sizes = counts.groupby(level=0).transform("size")
-    if not (sizes > k).any():
+def _shrink(counts: pa.Table, names: list[str], k: int) -> pa.Table:
+    """At most ``k`` counters for each group (all of ``names`` but the last), less the ``(k+1)``-th largest."""
+    if len(counts) <= k:
         return counts
-    ranks = counts.groupby(level=0).rank(method="first", ascending=False)
-    cut_rows = counts[(ranks == k + 1) & (sizes > k)]
-    cut = cut_rows.groupby(level=0).max()
-    cuts = pd.Series(cut.reindex(counts.index.get_level_values(0)).fillna(0).to_numpy(), index=counts.index)
-    return (counts - cuts)[ranks <= k]
-
-
-def _summaries(key: str, k: int, group: str | None):
-    def emit(s: pd.Series) -> pd.DataFrame:
-        if group is None:
-            return pd.DataFrame({key: s.index.astype(object), "count": s.to_numpy().astype("int64")})
-        return pd.DataFrame(
-            {
-                group: s.index.get_level_values(0),
-                key: s.index.get_level_values(1).astype(object),
-                "count": s.to_numpy().astype("int64"),
-            }
-        )
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current: pd.Series | None = None
-        for pdf in batches:
-            if pdf.empty:
+    group = np.zeros(len(counts), np.int64)
+    for name in names[:-1]:
+        group = counts.column(name).combine_chunks().dictionary_encode("encode").indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    count = counts.column("count").to_numpy()
+    order = np.lexsort((-count, group))
+    starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+    sizes = np.diff([*starts, len(order)])
+    cuts = np.zeros(len(starts), np.int64)
+    cuts[sizes > k] = count[order[starts[sizes > k] + k]]
+    kept = np.arange(len(order)) - np.repeat(starts, sizes) < k
+    left = (count[order] - np.repeat(cuts, sizes))[kept]
+    return counts.take(pa.array(order[kept])).set_column(len(names), "count", pa.array(left, pa.int64()))
+
+
+def _summaries(names: list[str], k: int, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    grouped = len(names) > 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, waiting, rows = schema.empty_table(), [], 0
+
+        def merged() -> pa.Table:
+            return _shrink(_added([current, *waiting], names), names, k)
+
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            if group is None:
-                counted = pdf[key].value_counts()
-                current = counted if current is None else current.add(counted, fill_value=0)
-                current = _shrink(current, k)
+            ones = pa.array(np.ones(batch.num_rows, np.int64))
+            counted = _added([pa.table([*batch.columns, ones], schema=schema)], names)
+            waiting.append(counted)
+            rows += len(counted)
+            if rows < max(ROWS_WAITING, 4 * k):
                 continue
-            counted = pdf.groupby([group, key], sort=False, dropna=False).size()
-            merged = counted if current is None else current.add(counted, fill_value=0)
-            merged = _shrink_groups(merged, k)
-            # Rows arrive sorted by group, so every group but the last is complete.
-            last = pdf[group].iloc[-1]
-            done = merged.index.get_level_values(0) != last
-            if done.any():
-                yield emit(merged[done])
-            current = merged[~done]
-        if current is not None and len(current):
-            yield emit(current)
+            current, waiting, rows = merged(), [], 0
+            if grouped:
+                # Rows arrive sorted by group, so every group but the last is complete.
+                groups, last = current.column(names[0]), batch.column(0)[-1]
+                open_group = pc.fill_null(pc.equal(groups, last), False) if last.is_valid else pc.is_null(groups)
+                yield from current.filter(pc.invert(open_group)).to_batches()
+                current = current.filter(open_group)
+        yield from merged().to_batches()
 
     return run
 
@@ -102,7 +105,8 @@ def misra_gries(df: DataFrame, key: str, eps: float, group: str | None = None) -
         df = df.select(*cols).sortWithinPartitions(group)
     else:
         df = df.select(*cols)
-    return df.mapInPandas(_summaries(key, k, group), T.StructType(fields))
+    kept = T.StructType(fields)
+    return df.mapInArrow(_summaries(cols, k, to_arrow_schema(kept)), kept)
 
 
 def heavy_hitters(df: DataFrame, key: str, n: int, eps: float) -> DataFrame:
