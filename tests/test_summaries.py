@@ -11,7 +11,7 @@ import pytest
 from trendstream.operators import sketches
 
 
-@pytest.mark.parametrize("groups", [[None, "a", "b"]])
+@pytest.mark.parametrize("groups", [[None, "a", "b"], ["a"]])
 def test_counters_are_merged_every_few_batches(monkeypatch, groups):
     monkeypatch.setattr(sketches, "ROWS_WAITING", 500)
     merges, shrink = [], sketches._shrink
