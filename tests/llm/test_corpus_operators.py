@@ -124,6 +124,12 @@ def test_repeated_passages_equal_brute_force(docs):
     assert cut.columns == docs.columns and cut.where("doc_id is null").count() == 1
 
 
+def test_repeated_passages_do_not_depend_on_the_number_of_buckets(docs, monkeypatch):
+    one = sorted(map(str, repeated_spans.removal_digests(docs).collect()))
+    monkeypatch.setattr(repeated_spans, "DOCS_PER_BUCKET", 5)
+    assert sorted(map(str, repeated_spans.removal_digests(docs).collect())) == one
+
+
 def test_merging_runs_sorts():
     dice = np.random.default_rng(1)
     rows = dice.integers(97, 99, (300, 12), dtype=np.uint8)

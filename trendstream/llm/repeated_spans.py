@@ -30,7 +30,7 @@ REACH = SPAN - GRAM  # how far left of a picked place its strings start at most
 WIDTH = SPAN + REACH + 2
 PIECE = 1 << 20
 DOCS_PER_RUN = 2000
-DOCS_PER_BUCKET = 10_000
+DOCS_PER_BUCKET = 4000
 BASE = 0x9E3779B97F4A7C15
 SPANS = "doc_id long, start long, stop long"
 SPAN_NAMES = ["doc_id", "start", "stop"]
