@@ -280,6 +280,15 @@ def test_cached_words_give_the_ids_of_whole_texts():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == plain
 
 
+def test_a_word_is_encoded_once_whatever_marks_follow_it():
+    tokenizer = packing.CachedTokenizer(os.path.join(VOCABULARIES, packing.VOCABULARY))
+    # Made up: the same words before several kinds of marks, and an apostrophe that belongs to its letter.
+    texts = ["Word, word.### word!! word", "caf\u00e9. caf\u00e9*** caf\u00e9", "word's, it.'s"]
+    found = tokenizer.encode([text.encode() for text in texts])
+    assert found == [tokenizer.ids_of(text).tobytes() for text in texts]
+    assert {word for word in tokenizer.known if word[:1].isalpha()} == {b"word", "caf\u00e9".encode(), b"word's", b"it"}
+
+
 def test_lattice_adds_up_all_segmentations():
     pieces = {"▁": 0.1, "a": 0.2, "b": 0.15, "ab": 0.1, "▁a": 0.05, "ba": 0.07, "aba": 0.03, "▁ab": 0.02}
     lattice = subword_scores.Lattice({piece: math.log10(chance) for piece, chance in pieces.items()}, -3.0)

@@ -9,7 +9,7 @@ Documents may be cut, so each is cut to leave little of its classes' room empty.
 from __future__ import annotations
 
 import os
-import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -33,12 +33,42 @@ MARK = "<|startoftext|>"
 # Every control string begins so, and must keep its case.
 CONTROL = b"<|"
 WORD_END = "</w>"
-LAST_MARK = re.compile(rb"([a-z0-9])([.,;:!?])(?=[ \n])")
 WORDS_AT_ONCE = 5000
 DOCS_AT_ONCE = 200
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, class int, document long"
 
 
+def word_ends() -> np.ndarray:
+    """Whether two bytes, the earlier one times 256 plus the later, end in a letter or digit of at most two bytes.
+
+    A letter that lower-casing splits, such as a dotted capital I, is left out.
+    """
+    ends = np.zeros((256, 256), bool)
+    for char in map(chr, range(0x800)):
+        if char in "0123456789" or unicodedata.normalize("NFC", char).lower().isalpha():
+            code = char.encode()
+            ends[code[0] if len(code) == 2 else slice(None), code[-1]] = True
+    return ends.ravel()
+
+
+WORD_ENDS = word_ends()
+# An apostrophe may belong to the letters after it.
+MARKS = np.zeros(256, bool)
+MARKS[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'"]] = True
+
+
+def marks_apart(texts: list[bytes]) -> list[bytes]:
+    """The texts in lower case (A-Z), with a space between a word and the marks that follow it, and for each new line."""
+    data = np.frombuffer(b"".join(texts).lower(), np.uint8)
+    marks = np.flatnonzero(MARKS[data])
+    marks = marks[marks > 1]
+    places = marks[WORD_ENDS[data[marks - 2].astype(np.int64) << 8 | data[marks - 1]]]
+    edges = np.cumsum([0, *map(len, texts)])
+    edges = (edges + np.searchsorted(places, edges)).tolist()
+    spaced = np.insert(data, places, ord(" ")).tobytes().replace(b"\n", b" ")
+    return [spaced[start:end] for start, end in zip(edges, edges[1:])]
+
+
 def cuts(tokens: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
     """Cut a document of ``tokens`` into pieces: their lengths and classes, in order."""
     pieces = [(capacity, 1)] * (tokens // capacity)
@@ -101,7 +131,7 @@ class CachedTokenizer:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
         # The vocabulary lower-cases all letters and splits off marks; doing so for most of them first leaves fewer words.
-        split = [[] if CONTROL in text else LAST_MARK.sub(rb"\1 \2", text.lower()).replace(b"\n", b" ").split(b" ") for text in texts]
+        split = [text.split(b" ") for text in marks_apart([b"" if CONTROL in text else text for text in texts])]
         words = set().union(*split)
         if len(self.known) > CACHED_WORDS:
             # The common words are among those of any few texts.
