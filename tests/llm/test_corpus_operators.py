@@ -280,6 +280,12 @@ def test_cached_words_give_the_ids_of_whole_texts():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == plain
 
 
+def test_only_codes_found_again_are_unpacked():
+    parts = [np.array(codes, np.uint64) for codes in ([5, 2**63, 9], [], [2**63, 7, 5], [5])]
+    assert near_copies.repeated(parts).tolist() == [5, 2**63]
+    assert near_copies.repeated(parts[:1]).tolist() == near_copies.repeated(parts[1:2]).tolist() == []
+
+
 def test_a_word_is_encoded_once_whatever_marks_follow_it():
     tokenizer = packing.CachedTokenizer(os.path.join(VOCABULARIES, packing.VOCABULARY))
     # Made up: the same words before several kinds of marks, and an apostrophe that belongs to its letter.

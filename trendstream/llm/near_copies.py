@@ -81,8 +81,9 @@ def frequent_shingles(docs: DataFrame, chosen: Callable[[np.ndarray], np.ndarray
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, 4000):
-                sets = [shingle_set(t) for t in texts_of(batch.column("text"))]
-                codes = np.sort(np.concatenate([chosen(s) for s in sets]) >> np.uint64(32)).astype(np.uint32)
+                # Each set is let go of once its codes are taken.
+                halves = [(chosen(shingle_set(t)) >> np.uint64(32)).astype(np.uint32) for t in texts_of(batch.column("text"))]
+                codes = np.sort(np.concatenate(halves))
                 bucket = codes % np.uint32(buckets)
                 order = np.argsort(bucket, kind="stable")
                 found, starts = np.unique(bucket[order], return_index=True)
@@ -116,20 +117,28 @@ def signatures(docs: DataFrame, shingles_in: ShingleOrder) -> DataFrame:
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("shingle", pa.int64()), ("place", pa.int64())]))
-        for batch in batches:
-            sizes, digests, regions = [], [], []
-            for text in texts_of(batch.column("text")):
-                shingles = shingle_set(text)
-                first, common = shingles_in.first(shingles)
-                at = np.flatnonzero(common)
-                sizes.append(len(shingles))
-                digests.append(xxh3_128_digest(shingles.tobytes()))
-                regions.append([{"shingle": c, "place": p} for c, p in zip(first[at].view(np.int64).tolist(), at.tolist())])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(regions, kind)], ["doc_id", "size", "digest", "regions"])
+        for whole in batches:
+            for batch in slices(whole, 1000):
+                sizes, digests, regions = [], [], []
+                for text in texts_of(batch.column("text")):
+                    shingles = shingle_set(text)
+                    first, common = shingles_in.first(shingles)
+                    at = np.flatnonzero(common)
+                    sizes.append(len(shingles))
+                    digests.append(xxh3_128_digest(shingles.tobytes()))
+                    regions.append([{"shingle": c, "place": p} for c, p in zip(first[at].view(np.int64).tolist(), at.tolist())])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(regions, kind)], ["doc_id", "size", "digest", "regions"])
 
     return docs.select("doc_id", "text").mapInArrow(signed, "doc_id long, size long, digest binary, regions array<struct<shingle:long,place:long>>")
 
 
+def repeated(parts: list[np.ndarray]) -> np.ndarray:
+    """The codes that stand more than once in all ``parts`` together, sorted."""
+    codes = np.concatenate(parts)
+    codes.sort()
+    return distinct(codes[1:][codes[1:] == codes[:-1]])
+
+
 def rare_regions(docs: DataFrame, shingles_in: ShingleOrder, buckets: int) -> DataFrame:
     """Documents that share one of their first, rare shingles, with the region's pivot.
 
@@ -159,14 +168,16 @@ def rare_regions(docs: DataFrame, shingles_in: ShingleOrder, buckets: int) -> Da
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 
     def met(group: pa.Table) -> pa.Table:
+        several = repeated([np.frombuffer(c.as_buffer(), np.uint64) for c in group.column("codes")])
         parts = []
-        for ids, sizes, owner, places, codes in zip(*(group.column(c).to_pylist() for c in names[1:])):
-            own = np.frombuffer(owner, np.uint16)
-            parts.append((np.frombuffer(codes, np.uint64), np.frombuffer(places, np.uint32).astype(np.int64), np.frombuffer(sizes, np.int64)[own], np.frombuffer(ids, np.int64)[own]))
-        code, *rest = map(np.concatenate, zip(*parts))
-        _, found, count = np.unique(code, return_inverse=True, return_counts=True)
-        several = count[found] > 1
-        code, place, size, doc = (x[several] for x in (code, *rest))
+        for ids, sizes, owner, places, codes in zip(*(group.column(c) for c in names[1:])):
+            code = np.frombuffer(codes.as_buffer(), np.uint64)
+            # Only the few shingles that meet another document are unpacked.
+            at = np.flatnonzero(listed(code, several))
+            own = np.frombuffer(owner.as_buffer(), np.uint16)[at]
+            place = np.frombuffer(places.as_buffer(), np.uint32)[at].astype(np.int64)
+            parts.append((code[at], place, np.frombuffer(sizes.as_buffer(), np.int64)[own], np.frombuffer(ids.as_buffer(), np.int64)[own]))
+        code, place, size, doc = map(np.concatenate, zip(*parts))
         order = np.lexsort((doc, size, place, code))
         code, place, size, doc = (x[order] for x in (code, place, size, doc))
         starts = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])[: len(code)])
