@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import sf_dir
-from trendstream.operators.sketches import counters_for, heavy_hitters
+from trendstream.operators import sketches
+from trendstream.operators.sketches import counters_for, heavy_hitters, misra_gries
 from trendstream.plans import approx, rolling_top_words
 from trendstream.plans.common import counted_words
 from trendstream.sources.tables import read_table
@@ -94,3 +95,18 @@ def test_matches_exact_ranking_order(spark):
     exact = rolling_top_words.rolling_top_words(events).where(F.col("rank") == 1).count()
     est = approx.approx_rolling_top_words(events).where(F.col("rank") == 1).count()
     assert exact == est
+
+
+def test_rows_of_a_slot_are_summarized_together(spark, monkeypatch):
+    given = []
+
+    def remembered(df, *args, **kwargs):
+        given.append(df)
+        return misra_gries(df, *args, **kwargs)
+
+    monkeypatch.setattr(sketches, "misra_gries", remembered)
+    rows = spark.range(0, 4000, 1, 8).select(F.concat(F.lit("w"), F.col("id") % 7).alias("word"), (F.col("id") % 5).alias("slot"))
+    top = sketches.heavy_hitters_per_window(rows, "word", "slot", 3, 5, 0.1)
+    assert top.where("tick = 2").agg(F.count("word")).first()[0] == 5
+    tasks = given[0].groupBy("slot", F.spark_partition_id().alias("task")).count()
+    assert tasks.count() == 5

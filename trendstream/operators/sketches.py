@@ -122,9 +122,12 @@ def heavy_hitters_per_window(
     """Approximate top ``n`` per sliding window of ``n_slots`` slots: ``tick, rank, key, est_count``.
 
     Summaries are kept per slot and summed over the slots of each window, so
-    a window's error is at most ``eps`` times its row count.
+    a window's error is at most ``eps`` times its row count.  Rows of a slot
+    are brought together first: spread over many tasks, each would have too few
+    to shrink.  Adaptive execution splits a slot that is too large for one task.
     """
-    summaries = misra_gries(df.where(F.col(key).isNotNull()), key, eps, group=slot)
+    together = df.where(F.col(key).isNotNull()).select(slot, key).hint("rebalance", slot)
+    summaries = misra_gries(together, key, eps, group=slot)
     spread = summaries.select(
         key, "count", slot, F.explode(F.sequence(F.lit(0), F.lit(n_slots - 1))).alias("_o")
     ).select(key, "count", (F.col(slot) + F.col("_o")).alias("tick"))
