@@ -247,6 +247,16 @@ def test_count_snapshots_totals(spark):
     assert totals == {1: 199, 2: 399}
 
 
+def test_many_snapshots_take_little_room(spark, tmp_path):
+    df = spark.range(6000).selectExpr("id", "id % 60 AS user", "timestamp_seconds(id) AS ts", "'g' AS grp")
+    count_snapshots(df, "grp", "user", "ts", ["id"], every=2).write.parquet(str(tmp_path / "snapshots"))
+    snaps = spark.read.parquet(str(tmp_path / "snapshots"))
+    seen = sum(min(60, 2 * j - 1) for j in range(1, 3001))
+    assert snaps.count() == snaps.select("snapshot", "user").distinct().count() == seen
+    assert snaps.where("count != (2 * snapshot - 2 - user) div 60 + 1").count() == 0
+    assert sum(f.stat().st_size for f in (tmp_path / "snapshots").glob("*.parquet")) < seen / 2
+
+
 def test_suffixes_and_null_word(spark):
     df = spark.createDataFrame([("hi",), (None,), ("",)], "word string")
     assert [r[0] for r in suffix_chain(df).collect()] == ["hi!!!!!!", None, "!!!!!!"]
